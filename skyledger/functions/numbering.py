@@ -65,3 +65,10 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Colum
         .withColumn(rank_name, F.row_number().over(w2))
         .filter(F.col(rank_name) <= k)
     )
+
+
+def range_bucket(c: Column | str, width: int = 1 << 20) -> Column:
+    """A bucket that grows with a numeric key, for numbering rows in key order."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.floor(col / F.lit(width)).cast("long")
+

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import sky
-from skyledger.functions.numbering import dense_numbers
+from skyledger.functions.numbering import dense_numbers, range_bucket
 
 GAIA_SURVEY = "gaia_dr3_source"
 TWOMASS_SURVEY = "twomass_psc"
@@ -212,9 +212,8 @@ def next_free_id(catalog: DataFrame, run: int) -> int:
 
 
 def allocate_catalog_ids(unmatched: DataFrame, catalog: DataFrame, run: int = 10,
-                         version: int = 31, buckets: int = 64,
-                         reuse: DataFrame | None = None) -> DataFrame:
-    """New catalogue entries for unmatched targets: ids m+1..m+k of the run's range.
+                         version: int = 31, reuse: DataFrame | None = None) -> DataFrame:
+    """New catalogue entries for unmatched targets: ids m+1..m+k of the run's range, in request_id order.
 
     ``m`` is the largest id of the range already used. ``reuse`` holds
     (request_id, catalogid) allocations of an interrupted earlier run, which
@@ -231,7 +230,9 @@ def allocate_catalog_ids(unmatched: DataFrame, catalog: DataFrame, run: int = 10
     k = todo.count()
     if m + k > hi:
         raise IdRangeError(f"run {run} has {hi - m} free ids, {k} are needed")
-    fresh = dense_numbers(todo, ["request_id"], F.lit(m + 1).cast("long"), "catalogid", buckets=buckets)
+    # Ids follow request_id order; buckets are request_id ranges numbered in parallel.
+    fresh = dense_numbers(todo, ["request_id"], F.lit(m + 1).cast("long"), "catalogid",
+                          bucket_col=range_bucket("request_id"))
     out = fresh if reused is None else fresh.unionByName(reused)
     return out.select(
         "request_id", "catalogid", "ra", "dec",

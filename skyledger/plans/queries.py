@@ -20,8 +20,9 @@ from skyledger.functions.magnitudes import band_vector, incomplete
 from skyledger.functions.numbering import top_k_per_group
 from skyledger.functions.time import night_of
 from skyledger.operators import (
-    exposures, fields, graph, identity, load, match, quality, sampling, screening, stats,
+    exposures, fields, graph, identity, load, match, model, quality, sampling, screening, stats,
 )
+from skyledger.plans import ids, jobs
 from skyledger.plans import ledger as L
 from skyledger.schema import RAW_COLUMNS, STACKED_ID_COLUMNS, STACKED_ID_SCHEMA
 from skyledger.session import new_work_dir, tune_session
@@ -368,31 +369,23 @@ def flatten_ids(spark, root):
 
 
 def export_id_delta(spark, root, day: dt.date = DELTA_DATE):
-    stacked, flat = identity.id_delta(read_table(spark, root, "sky_id_stacked"),
-                                      read_table(spark, root, "sky_catalog"), day)
+    """Write the day's delta files and return the stacked rows read back from them."""
     out = new_work_dir(spark, "id-delta")
-    sinks.write_csv(stacked, os.path.join(out, f"sky_id_stacked_{day.isoformat()}"))
-    sinks.write_csv(flat, os.path.join(out, f"sky_id_flat_{day.isoformat()}"))
-    return spark.read.schema(STACKED_ID_SCHEMA).option("header", True).csv(
-        os.path.join(out, f"sky_id_stacked_{day.isoformat()}"))
+    ids.export_id_delta(read_table(spark, root, "sky_id_stacked"), read_table(spark, root, "sky_catalog"),
+                        day, out)
+    stacked, _flat = ids.read_delta(spark, out, day)
+    return stacked
 
 
 def backup_id_tables(spark, root, suffix: str = BACKUP_SUFFIX):
+    """Dump the stacked and flat id tables as CSV; return the stacked backup read back."""
     out = new_work_dir(spark, "backup")
     stacked = read_table(spark, root, "sky_id_stacked").select(*STACKED_ID_COLUMNS).distinct()
     flat = identity.flatten_ids(stacked, read_table(spark, root, "sky_catalog"))
-    paths = identity_backup(out, {"sky_id_stacked": stacked, "sky_id_flat": flat}, suffix)
+    paths = ids.backup_tables({"sky_id_stacked": stacked, "sky_id_flat": flat}, out, suffix)
     return spark.read.schema(STACKED_ID_SCHEMA).option("header", True).csv(paths["sky_id_stacked"])
 
 
-def identity_backup(outdir: str, tables: dict[str, DataFrame], suffix: str, schema: str = "skyid") -> dict[str, str]:
-    """Dump each table as CSV with header to ``<schema>_<table>_<suffix>``."""
-    out = {}
-    for name, df in tables.items():
-        out[name] = sinks.write_csv(df, os.path.join(outdir, f"{schema}_{name}_{suffix}"))
-    return out
-
-
 def update_sky_ids(spark, root):
     work = L.Ledger(new_work_dir(spark, "ids"))
     sources = _sources(spark, root)
@@ -491,3 +484,49 @@ def stream_quarantine(spark, root):
 def arrivals_by_day(spark, root):
     return ingest.arrivals_by_day(spark, _ingest(spark, root))
 
+
+# ---------------------------------------------------------------------------
+# Jobs and models
+# ---------------------------------------------------------------------------
+
+def process_targets(spark, root):
+    """Run the daily entry job on the submissions table; return the best links it wrote."""
+    work = L.Ledger(new_work_dir(spark, "process"))
+    jobs.process(spark, [table_path(root, "target_request")], work, _sources(spark, root), NIGHT, NOW)
+    return spark.read.parquet(work.target_links).select(
+        F.col("target_id").alias("request_id"), "catalogid", "added_by_phase", "distance", "plan_id")
+
+
+def daily_refresh(spark, root):
+    """Run the scheduled refresh twice (the second resumes with nothing new); return both sites' lists."""
+    work = new_work_dir(spark, "refresh")
+    sources = _sources(spark, root)
+    jobs.daily_refresh(spark, root, work, sources, NIGHT, TODAY, glob="target_request*.parquet")
+    return jobs.daily_refresh(spark, root, work, sources, NIGHT, TODAY, glob="target_request*.parquet")
+
+
+def carton_load(spark, root):
+    """Select the carton, load it twice (the second adds nothing); return the carton_to_target table."""
+    work = L.Ledger(new_work_dir(spark, "carton"))
+    sources = _sources(spark, root)
+    targets = loaded(spark, root)
+    assigned = L.crossmatch(targets, sources)
+    selection = L.carton_selection(targets, assigned)
+    new_entries = assigned.filter(F.col("added_by_phase") == 6).join(
+        targets.select("request_id", "ra", "dec"), "request_id").select("catalogid", "ra", "dec")
+    catalog = sources.catalog.select("catalogid", "ra", "dec").unionByName(new_entries)
+    positions = catalog.select("catalogid", "ra", "dec", F.lit(None).cast("float").alias("pmra"),
+                               F.lit(None).cast("float").alias("pmdec"), F.lit(2016.0).cast("float").alias("epoch"),
+                               F.lit(None).cast("float").alias("parallax"))
+    version_pk = jobs.plan_version_pk(sources, PLAN)
+    jobs.run_carton(spark, work, selection, positions, version_pk, TODAY)
+    jobs.run_carton(spark, work, selection, positions, version_pk, TODAY)
+    return spark.read.parquet(work.path("carton_to_target"))
+
+
+def match_model(spark, root):
+    """Held-out candidates scored by the fitted match model."""
+    cands = model.candidate_features(loaded(spark, root), read_table(spark, root, "sky_catalog"),
+                                     read_table(spark, root, "gaia_source"))
+    return model.fit_and_score(cands)
+
