@@ -194,9 +194,12 @@ def validate_targets(df: DataFrame, raise_on_failure: bool = True) -> DataFrame:
         .select(F.lit(2).alias("rule"), F.lit("Duplicate request_id").alias("message"), "n_failed")
     )
     counts = df.agg(*[F.count_if(rule_failed(n)).alias(f"r{n}") for n, _, _ in ROW_RULES])
-    stack = ", ".join(f"{n}, '{msg}', r{n}" for n, _, msg in ROW_RULES)
-    per_rule = counts.selectExpr(f"stack({len(ROW_RULES)}, {stack}) as (rule, message, n_failed)")
-    report = repeated.unionByName(per_rule.select("rule", "message", F.col("n_failed").cast("long")))
+    stack = ", ".join(f"{n}, r{n}" for n, _, _ in ROW_RULES)
+    per_rule = counts.selectExpr(f"stack({len(ROW_RULES)}, {stack}) as (rule, n_failed)")
+    message = F.lit(None).cast("string")
+    for n, _, msg in ROW_RULES:
+        message = F.when(F.col("rule") == n, F.lit(msg)).otherwise(message)
+    report = repeated.unionByName(per_rule.select("rule", message.alias("message"), F.col("n_failed").cast("long")))
     if raise_on_failure:
         failing = report.filter(F.col("n_failed") > 0).orderBy("rule").limit(1).collect()
         if failing:
