@@ -70,9 +70,6 @@ def _candidate() -> F.Column:
 
 def _cell_tables(fields: DataFrame, radius_deg: float) -> DataFrame:
     """Sky cells of one search level with the fields within the radius of any point of the cell."""
-    if radius_deg >= 90.0:
-        return fields.groupBy(F.lit(0).cast("long").alias("_cell")).agg(
-            F.collect_list(_candidate()).alias("_cands"))
     keys = sky.probe_cell_keys(F.col("racen"), F.col("deccen"), radius_deg, radius_deg)
     return (
         fields.select(_candidate().alias("_f"), F.explode(keys).alias("_cell"))
@@ -108,7 +105,7 @@ def nearest_field(targets: DataFrame, fields: DataFrame,
     for i, radius in enumerate(levels):
         cells = F.broadcast(_cell_tables(fields, radius).withColumnRenamed("_cell", f"_cell{i}")
                             .withColumnRenamed("_cands", f"_cands{i}"))
-        key = F.lit(0).cast("long") if radius >= 90.0 else sky.cell_key(F.col("ra"), F.col("dec"), radius)
+        key = sky.cell_key(F.col("ra"), F.col("dec"), radius)
         if found is not None:
             key = F.when(found.isNull(), key)
         out = out.withColumn(f"_cell{i}", key).join(cells, f"_cell{i}", "left")

@@ -117,5 +117,6 @@ def current_export(spark: SparkSession, root: str, site: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> str:
     """One CSV folder with a header; refuses an existing path unless ``overwrite``."""
-    df.write.mode("overwrite" if overwrite else "errorifexists").option("header", True).csv(path)
+    (df.write.mode("overwrite" if overwrite else "errorifexists").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
