@@ -22,6 +22,8 @@ from skyledger.schema import SITES
 # Search radii in degrees; the last level covers the whole sphere.
 NEAREST_LEVELS_DEG: tuple[float, ...] = (2.0, 8.0, 32.0, 180.0)
 MAX_BROADCAST_FIELDS = 200_000
+# Cell keys of different search levels are kept apart by this multiplier.
+LEVEL_SHIFT = 1 << 48
 
 # Field radius of each site in degrees: a target farther from its field centre
 # than this cannot be reached by the site's focal plane.
@@ -61,6 +63,15 @@ def plan_fields(fields: DataFrame, versions: DataFrame, plan: str, check: bool =
     return out
 
 
+def plan_fields_checked(fields: DataFrame, versions: DataFrame, plan: str) -> tuple[DataFrame, int]:
+    """Plan fields and their number; an unknown plan or one without fields raises."""
+    out = plan_fields(fields, versions, plan, check=False)
+    n = out.count()
+    if n == 0:
+        raise PlanError(f"plan {plan!r} is unknown or has no fields")
+    return out, n
+
+
 def _candidate() -> F.Column:
     return F.struct(
         F.col("field_id"), F.col("observatory_pk"), F.col("racen"), F.col("deccen"),
@@ -90,25 +101,26 @@ def _nearest_in(cands: F.Column) -> F.Column:
 def nearest_field(targets: DataFrame, fields: DataFrame,
                   levels: tuple[float, ...] = NEAREST_LEVELS_DEG,
                   max_broadcast_fields: int = MAX_BROADCAST_FIELDS,
-                  key: str = "request_id") -> DataFrame:
+                  key: str = "request_id", n_fields: int | None = None) -> DataFrame:
     """Add the nearest field over both sites, with no distance cap.
 
     Adds field_id, field_ra, field_dec, observatory and field_separation
     (degrees). Ties go to the smaller field_id, then observatory key. Keeps
     every target row.
     """
-    n_fields = fields.count()
+    n_fields = fields.count() if n_fields is None else n_fields
     if n_fields > max_broadcast_fields:
         return _nearest_field_partitioned(targets, fields, levels, key)
+    # One broadcast table holds the cells of every level, keyed by (level, cell).
+    cells = F.broadcast(_all_levels(fields, levels))
     out = targets
     found = None
     for i, radius in enumerate(levels):
-        cells = F.broadcast(_cell_tables(fields, radius).withColumnRenamed("_cell", f"_cell{i}")
-                            .withColumnRenamed("_cands", f"_cands{i}"))
-        key = sky.cell_key(F.col("ra"), F.col("dec"), radius)
+        key = F.lit(i).cast("long") * LEVEL_SHIFT + sky.cell_key(F.col("ra"), F.col("dec"), radius)
         if found is not None:
             key = F.when(found.isNull(), key)
-        out = out.withColumn(f"_cell{i}", key).join(cells, f"_cell{i}", "left")
+        level_cells = cells.select(F.col("_key").alias(f"_cell{i}"), F.col("_cands").alias(f"_cands{i}"))
+        out = out.withColumn(f"_cell{i}", key).join(level_cells, f"_cell{i}", "left")
         out = out.withColumn(f"_near{i}", _nearest_in(F.col(f"_cands{i}"))).drop(f"_cell{i}", f"_cands{i}")
         near = F.col(f"_near{i}")
         out = out.withColumn(f"_best{i}", F.when(near["sep"] <= radius, near)).drop(f"_near{i}")
@@ -118,6 +130,15 @@ def nearest_field(targets: DataFrame, fields: DataFrame,
     return _with_field_columns(out)
 
 
+def _all_levels(fields: DataFrame, levels: tuple[float, ...]) -> DataFrame:
+    parts = None
+    for i, radius in enumerate(levels):
+        t = _cell_tables(fields, radius).select(
+            (F.lit(i).cast("long") * LEVEL_SHIFT + F.col("_cell")).alias("_key"), "_cands")
+        parts = t if parts is None else parts.unionByName(t)
+    return parts
+
+
 def _with_field_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "field_id": F.col("_nf.field_id"),

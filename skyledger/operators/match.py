@@ -227,12 +227,14 @@ def allocate_catalog_ids(unmatched: DataFrame, catalog: DataFrame, run: int = 10
         reused = todo.join(reuse.select("request_id", "catalogid"), "request_id")
         todo = todo.join(reuse.select("request_id"), "request_id", "left_anti")
     m = next_free_id(catalog, run)
-    k = todo.count()
-    if m + k > hi:
-        raise IdRangeError(f"run {run} has {hi - m} free ids, {k} are needed")
     # Ids follow request_id order; buckets are request_id ranges numbered in parallel.
     fresh = dense_numbers(todo, ["request_id"], F.lit(m + 1).cast("long"), "catalogid",
                           bucket_col=range_bucket("request_id"))
+    # The range check runs inside the job instead of counting the targets first.
+    fresh = fresh.withColumn("catalogid", F.when(
+        F.col("catalogid") > F.lit(hi),
+        F.raise_error(F.lit(f"{IdRangeError.__name__}: run {run} has {hi - m} free ids left"))
+    ).otherwise(F.col("catalogid")))
     out = fresh if reused is None else fresh.unionByName(reused)
     return out.select(
         "request_id", "catalogid", "ra", "dec",

@@ -296,8 +296,8 @@ def crossmatch(targets: DataFrame, sources: Sources, version: int = CURRENT_VERS
 # ---------------------------------------------------------------------------
 
 def with_nearest_field(targets: DataFrame, sources: Sources, plan: str = DEFAULT_PLAN) -> DataFrame:
-    plan_f = fields.plan_fields(sources.sky_fields, sources.versions, plan)
-    return fields.nearest_field(targets, plan_f)
+    plan_f, n = fields.plan_fields_checked(sources.sky_fields, sources.versions, plan)
+    return fields.nearest_field(targets, plan_f, n_fields=n)
 
 
 def flag_targets(targets: DataFrame, sources: Sources, plan: str, labels: list[str],
@@ -335,7 +335,8 @@ def run_export(spark: SparkSession, targets: DataFrame, assignments: DataFrame,
     """Write the site's list for a day (partitioned by site and date), ordered by request_id."""
     labels = screening.mode_labels(sources.design_modes)
     out = observable_targets(targets, assignments, sources, site, night, plan, labels).drop("n_done")
-    return sinks.publish_targets(out, root, fields.normalise_site(site), day)
+    # Staged once: the range partitioning of the write samples its input in a pass of its own.
+    return sinks.publish_targets(out.checkpoint(eager=True), root, fields.normalise_site(site), day)
 
 
 # ---------------------------------------------------------------------------

@@ -53,6 +53,17 @@ def _sources(spark: SparkSession, root: str) -> L.Sources:
     return L.sources_from_folder(spark, root)
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """Write a DataFrame that several steps reuse to the checkpoint folder, cutting its lineage."""
+    return df.checkpoint(eager=True)
+
+
+def _ledger_and_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Loaded targets and their cross-match assignments, each computed once."""
+    targets = _staged(loaded(spark, root))
+    return targets, _staged(L.crossmatch(targets, _sources(spark, root)))
+
+
 def _assigned(spark: SparkSession, root: str, targets: DataFrame | None = None) -> DataFrame:
     targets = targets if targets is not None else loaded(spark, root)
     return L.crossmatch(targets, _sources(spark, root))
@@ -301,9 +312,9 @@ def plan_offsets(spark, root):
 # ---------------------------------------------------------------------------
 
 def _active_with_catalog(spark, root, night: int = NIGHT):
-    targets = loaded(spark, root, night)
+    targets, assigned = _ledger_and_matches(spark, root)
     active = exposures.filter_active(targets, night).drop("catalogid")
-    return active.join(_assigned(spark, root, targets).select("request_id", "catalogid"), "request_id")
+    return active.join(assigned.select("request_id", "catalogid"), "request_id")
 
 
 def _pairs(spark, root, site: str = SITE):
@@ -319,32 +330,33 @@ def remaining_exposures(spark, root):
     return exposures.remaining_exposures(_active_with_catalog(spark, root), _pairs(spark, root))
 
 
-def _export(spark, root, site: str, extra: list[str] | None = None):
+def _export(spark, root, site: str, extra: list[str] | None = None, staged=None):
     sources = _sources(spark, root)
-    targets = loaded(spark, root)
-    assigned = L.crossmatch(targets, sources)
+    targets, assigned = staged or _ledger_and_matches(spark, root)
     return L.observable_targets(targets, assigned, sources, site, NIGHT, PLAN, extra=extra)
 
 
 def observable_targets_export(spark, root, site: str = SITE):
     """Publish the site's list for the night's date and return the current list, by request_id."""
     sources = _sources(spark, root)
-    targets = loaded(spark, root)
-    assigned = L.crossmatch(targets, sources)
+    targets, assigned = _ledger_and_matches(spark, root)
     out_root = new_work_dir(spark, "export")
     L.run_export(spark, targets, assigned, sources, site, NIGHT, TODAY, out_root, PLAN)
     return sinks.current_export(spark, out_root, fields.normalise_site(site)).orderBy("request_id")
 
 
 def field_load(spark, root):
-    both = _export(spark, root, "APO").unionByName(_export(spark, root, "LCO"))
+    staged = _ledger_and_matches(spark, root)
+    both = _export(spark, root, "APO", staged=staged).unionByName(_export(spark, root, "LCO", staged=staged))
     return both.groupBy("observatory", "field_id").agg(
         F.count(F.lit(1)).alias("n_targets"),
         F.sum(F.col("n_exposures") - F.col("n_done")).cast("long").alias("n_remaining"))
 
 
 def top_priority_targets(spark, root):
-    both = _export(spark, root, "APO", ["priority"]).unionByName(_export(spark, root, "LCO", ["priority"]))
+    staged = _ledger_and_matches(spark, root)
+    both = _export(spark, root, "APO", ["priority"], staged).unionByName(
+        _export(spark, root, "LCO", ["priority"], staged))
     top = top_k_per_group(both.select("observatory", "field_id", "request_id", "priority"),
                           ["observatory", "field_id"], [F.col("priority").desc(), F.col("request_id")], 5,
                           salt_of=F.xxhash64("request_id"))
