@@ -14,31 +14,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_offsets(df: DataFrame, bucket: str) -> DataFrame:
-    counts = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
-    # The bucket table has one row per bucket; the running sum is over that table only.
-    w = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(bucket, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+def _bucket_offsets(df: DataFrame, bucket: str, group_cols: list[str]) -> DataFrame:
+    counts = df.groupBy(*group_cols, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    # The bucket table has one row per (group, bucket); running sums are over that table only.
+    w = Window.partitionBy(*group_cols).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(*group_cols, bucket, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
 
 
 def dense_numbers(df: DataFrame, order_cols: list[Column | str], start: Column | int,
-                  name: str, buckets: int = 64, bucket_col: Column | None = None) -> DataFrame:
-    """Add ``name`` = start, start+1, ... one per row.
+                  name: str, buckets: int = 64, bucket_col: Column | None = None,
+                  group_cols: list[str] | None = None) -> DataFrame:
+    """Add ``name`` = start, start+1, ... one per row (restarting in each group of ``group_cols``).
 
     When ``bucket_col`` is None rows are spread over ``buckets`` hash buckets
     of the order columns and the numbering order is open. With a bucket column
     that is monotone in the order (rows of a smaller bucket sort first), the
-    numbers follow ``order_cols`` globally.
+    numbers follow ``order_cols``. A large group is spread over its buckets,
+    so it is not numbered in one task.
     """
+    group_cols = group_cols or []
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     if bucket_col is None:
         bucket_col = F.pmod(F.xxhash64(*order), F.lit(buckets))
     b = df.withColumn("_bucket", bucket_col)
-    offsets = _bucket_offsets(b, "_bucket")
-    w = Window.partitionBy("_bucket").orderBy(*order)
+    offsets = _bucket_offsets(b, "_bucket", group_cols)
+    w = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
     start_col = start if isinstance(start, Column) else F.lit(start).cast("long")
     out = (
-        b.join(offsets, "_bucket")
+        b.join(offsets, [*group_cols, "_bucket"])
         .withColumn(name, start_col + F.col("_offset") + F.row_number().over(w) - 1)
         .drop("_bucket", "_offset")
     )

@@ -119,20 +119,30 @@ def earliest_identity(rows: DataFrame) -> DataFrame:
     ).select(*IDENTITY_COLUMNS)
 
 
-def late_arrivals(raw: DataFrame) -> DataFrame:
+def late_arrivals(raw: DataFrame, bucket_micros: int = 86400 * 1000000) -> DataFrame:
     """Rows that arrive after a newer version of the same target was already received.
 
     A row is late when a row of the same id received strictly earlier has a
     strictly later added_on; ``newer_added_on`` is the greatest such date.
+    The running maximum is split by arrival day: a day's maximum comes from
+    the small table of per-(id, day) maxima, the rest from a window inside
+    the day, so an id with very many rows is not scanned in one task.
     """
     rows = raw.filter(F.col("request_id").isNotNull() & F.col("added_on").isNotNull())
     t = F.unix_micros(F.col("received_at"))
-    w = (Window.partitionBy("request_id").orderBy(t)
-         .rangeBetween(Window.unboundedPreceding, -1))
+    keyed = rows.select("request_id", "source_file", "received_at", "added_on",
+                        t.alias("_t"), F.floor(t / bucket_micros).alias("_day"))
+    per_day = keyed.groupBy("request_id", "_day").agg(F.max("added_on").alias("_day_max"))
+    before = Window.partitionBy("request_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_day.select("request_id", "_day", F.max("_day_max").over(before).alias("_prior"))
+    inside = (Window.partitionBy("request_id", "_day").orderBy("_t")
+              .rangeBetween(Window.unboundedPreceding, -1))
+    within = keyed.withColumn("_inside", F.max("added_on").over(inside))
     return (
-        rows.select("request_id", "source_file", "received_at", "added_on",
-                    F.max("added_on").over(w).alias("newer_added_on"))
+        within.join(prior, ["request_id", "_day"])
+        .withColumn("newer_added_on", F.greatest("_prior", "_inside"))
         .filter(F.col("newer_added_on") > F.col("added_on"))
+        .select("request_id", "source_file", "received_at", "added_on", "newer_added_on")
     )
 
 

@@ -298,3 +298,29 @@ def distance_histogram(assignments: DataFrame, spark_range: DataFrame, bins: int
 
 def id_column(c: Column) -> Column:
     return c.cast("long")
+
+
+def duplicate_groups(targets: DataFrame, radius_arcsec: float = 1.0) -> DataFrame:
+    """Targets within ``radius_arcsec`` of each other, grouped transitively (groups of two or more).
+
+    Targets at exactly the same position are first tied to one representative
+    (star edges, linear in the group), so a position submitted very many
+    times does not produce all pairs; the cone join then links distinct
+    positions. Returns (request_id, group_id, group_size), group_id being the
+    smallest request_id of the group.
+    """
+    from skyledger.operators import graph
+
+    t = targets.select("request_id", "ra", "dec").filter(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+    reps = t.groupBy("ra", "dec").agg(F.min("request_id").alias("rep"))
+    star = t.join(reps, ["ra", "dec"]).filter(F.col("request_id") != F.col("rep")).select(
+        F.col("rep").alias("src"), F.col("request_id").alias("dst"))
+    left = reps.select(F.col("rep").alias("a"), "ra", "dec")
+    right = reps.select(F.col("rep").alias("b"), "ra", "dec")
+    near = cone_join(left, right, radius_arcsec).filter(F.col("a") < F.col("b")).select(
+        F.col("a").alias("src"), F.col("b").alias("dst"))
+    comps = graph.with_sizes(graph.connected_components(star.unionByName(near)))
+    return comps.filter(F.col("component_size") >= 2).select(
+        F.col("node").alias("request_id"), F.col("component").alias("group_id"),
+        F.col("component_size").alias("group_size"))
+

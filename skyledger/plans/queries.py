@@ -428,14 +428,7 @@ def identity_components(spark, root):
 
 
 def duplicate_target_groups(spark, root, radius_arcsec: float = 1.0):
-    t = loaded(spark, root).select("request_id", "ra", "dec")
-    right = t.select(F.col("request_id").alias("other_id"), "ra", "dec")
-    pairs = match.cone_join(t, right, radius_arcsec).filter(F.col("request_id") < F.col("other_id"))
-    edges = pairs.select(F.col("request_id").alias("src"), F.col("other_id").alias("dst"))
-    comps = graph.with_sizes(graph.connected_components(edges))
-    return comps.filter(F.col("component_size") >= 2).select(
-        F.col("node").alias("request_id"), F.col("component").alias("group_id"),
-        F.col("component_size").alias("group_size"))
+    return match.duplicate_groups(loaded(spark, root), radius_arcsec)
 
 
 # ---------------------------------------------------------------------------

@@ -150,3 +150,34 @@ def test_nearest_field_partitioned_path_agrees(spark):
     a = {r["request_id"]: r["field_id"] for r in fields.nearest_field(tdf, fdf).collect()}
     b = {r["request_id"]: r["field_id"] for r in fields.nearest_field(tdf, fdf, max_broadcast_fields=10).collect()}
     assert a == b
+
+
+def test_duplicate_groups_equal_brute_force(spark):
+    rng = np.random.default_rng(11)
+    ra, dec = _random_points(rng, 400, (120.0, 30.0, 0.0006))
+    # Many copies of one position, and a chain of points 0.9 arcsec apart.
+    ra = np.concatenate([ra, np.full(50, 120.0), 200.0 + np.arange(6) * 0.9 / 3600])
+    dec = np.concatenate([dec, np.full(50, 30.0), np.zeros(6)])
+    ids = np.arange(len(ra)) + 1000
+    df = spark.createDataFrame([(int(i), float(a), float(b)) for i, a, b in zip(ids, ra, dec)],
+                               "request_id long, ra double, dec double")
+    got = {r["request_id"]: (r["group_id"], r["group_size"]) for r in match.duplicate_groups(df).collect()}
+    d = haversine_arcsec(ra[:, None], dec[:, None], ra[None, :], dec[None, :])
+    parent = list(range(len(ids)))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, j in zip(*np.nonzero(d <= 1.0)):
+        a, b = find(int(i)), find(int(j))
+        if a != b:
+            parent[a] = b
+    groups = {}
+    for i in range(len(ids)):
+        groups.setdefault(find(i), []).append(int(ids[i]))
+    want = {x: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for x in g}
+    assert got == want
+    assert got[int(ids[-1])] == (int(ids[-6]), 6)
