@@ -111,17 +111,21 @@ def nearest_field(targets: DataFrame, fields: DataFrame,
     n_fields = fields.count() if n_fields is None else n_fields
     if n_fields > max_broadcast_fields:
         return _nearest_field_partitioned(targets, fields, levels, key)
-    # One broadcast table holds the cells of every level, keyed by (level, cell).
-    cells = F.broadcast(_all_levels(fields, levels))
+    # The cell tables of all levels are built once and staged (a small, fixed dimension);
+    # each level broadcasts its slice of that copy.
+    cells = _all_levels(fields, levels).checkpoint(eager=True)
     out = targets
     found = None
     for i, radius in enumerate(levels):
         key = F.lit(i).cast("long") * LEVEL_SHIFT + sky.cell_key(F.col("ra"), F.col("dec"), radius)
         if found is not None:
             key = F.when(found.isNull(), key)
-        level_cells = cells.select(F.col("_key").alias(f"_cell{i}"), F.col("_cands").alias(f"_cands{i}"))
-        out = out.withColumn(f"_cell{i}", key).join(level_cells, f"_cell{i}", "left")
-        out = out.withColumn(f"_near{i}", _nearest_in(F.col(f"_cands{i}"))).drop(f"_cell{i}", f"_cands{i}")
+        lvl = F.broadcast(cells.filter(F.col("_level") == i)).alias(f"_lvl{i}")
+        keep = [F.col(c) for c in out.columns]
+        out = out.withColumn(f"_cell{i}", key)
+        out = out.join(lvl, F.col(f"_cell{i}") == F.col(f"_lvl{i}._key"), "left").select(
+            *keep, F.col(f"_lvl{i}._cands").alias(f"_cands{i}"))
+        out = out.withColumn(f"_near{i}", _nearest_in(F.col(f"_cands{i}"))).drop(f"_cands{i}")
         near = F.col(f"_near{i}")
         out = out.withColumn(f"_best{i}", F.when(near["sep"] <= radius, near)).drop(f"_near{i}")
         found = F.col(f"_best{i}") if found is None else F.coalesce(found, F.col(f"_best{i}"))
@@ -134,7 +138,8 @@ def _all_levels(fields: DataFrame, levels: tuple[float, ...]) -> DataFrame:
     parts = None
     for i, radius in enumerate(levels):
         t = _cell_tables(fields, radius).select(
-            (F.lit(i).cast("long") * LEVEL_SHIFT + F.col("_cell")).alias("_key"), "_cands")
+            F.lit(i).alias("_level"), (F.lit(i).cast("long") * LEVEL_SHIFT + F.col("_cell")).alias("_key"),
+            "_cands")
         parts = t if parts is None else parts.unionByName(t)
     return parts
 
