@@ -503,11 +503,10 @@ def process_targets(spark, root):
 
 
 def daily_refresh(spark, root):
-    """Run the scheduled refresh twice (the second resumes with nothing new); return both sites' lists."""
+    """Run the scheduled refresh on the submissions table; return both sites' lists."""
     work = new_work_dir(spark, "refresh")
-    sources = _sources(spark, root)
-    jobs.daily_refresh(spark, root, work, sources, NIGHT, TODAY, glob="target_request*.parquet")
-    return jobs.daily_refresh(spark, root, work, sources, NIGHT, TODAY, glob="target_request*.parquet")
+    return jobs.daily_refresh(spark, root, work, _sources(spark, root), NIGHT, TODAY,
+                              glob="target_request*.parquet")
 
 
 def carton_load(spark, root):

@@ -26,8 +26,31 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+               where: str | None = None, types: dict[str, str] | None = None,
+               jdbc: dict[str, str] | None = None) -> DataFrame:
+    """Scan a stored table: Parquet under ``root``, a catalog table, or a JDBC source.
+
+    ``root`` may be a folder of Parquet tables, ``"catalog"`` for a table of
+    the session catalog, or ``"jdbc"`` with connection options in ``jdbc``
+    (``url``, and optionally ``partitionColumn``, ``lowerBound``,
+    ``upperBound``, ``numPartitions`` for a partitioned read). ``columns`` and
+    ``where`` are applied as a projection and a filter, which Spark pushes to
+    the scan; ``types`` casts columns by name.
+    """
+    if root == "catalog":
+        df = spark.table(name)
+    elif root == "jdbc":
+        df = spark.read.format("jdbc").options(**(jdbc or {})).option("dbtable", name).load()
+    else:
+        df = spark.read.parquet(table_path(root, name))
+    if where:
+        df = df.filter(where)
+    if columns:
+        df = df.select(*columns)
+    for col, typ in (types or {}).items():
+        df = df.withColumn(col, F.col(col).cast(typ))
+    return df
 
 
 def read_targets(spark: SparkSession, path: str | DataFrame, cast: bool = False) -> DataFrame:

@@ -142,3 +142,40 @@ def test_carton_load_twice_adds_nothing(spark, work, sf):
     assert n1 == selection.count() and n2 == 0
     assert spark.read.parquet(ledger.path("magnitude")).count() == n1
     assert spark.read.parquet(ledger.path("carton")).count() == 1
+
+
+def test_new_ids_beyond_the_run_range_fail(spark):
+    from skyledger.operators import match
+    lo, hi = match.run_range(10)
+    catalog = spark.createDataFrame([(hi - 1, 0.0, 0.0, 31)], "catalogid long, ra double, dec double, version_id int")
+    one = spark.createDataFrame([(1, 1.0, 1.0)], "request_id long, ra double, dec double")
+    two = spark.createDataFrame([(1, 1.0, 1.0), (2, 2.0, 2.0)], "request_id long, ra double, dec double")
+    assert [r["catalogid"] for r in match.allocate_catalog_ids(one, catalog).collect()] == [hi]
+    with pytest.raises(Exception, match="IdRangeError"):
+        match.allocate_catalog_ids(two, catalog).collect()
+
+
+def test_recall_and_match_model_beat_chance(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.01")
+    recall = Q.crossmatch_recall(spark, sf).first()
+    assert recall["n_blinded"] == recall["n_recovered"] + recall["n_other"] + recall["n_unmatched"]
+    assert recall["recall"] > 0.5
+    scored = Q.match_model(spark, sf)
+    rows = scored.collect()
+    pos = [r["probability"] for r in rows if r["label"] == 1.0]
+    neg = [r["probability"] for r in rows if r["label"] == 0.0]
+    assert pos
+    if neg:
+        # Held-out ranking quality: a true candidate outranks a false one more often than not.
+        wins = sum(p > n for p in pos for n in neg) + 0.5 * sum(p == n for p in pos for n in neg)
+        assert wins / (len(pos) * len(neg)) > 0.5
+
+
+def test_daily_refresh_resumes_without_repeating(spark, work, sf):
+    sources = L.sources_from_folder(spark, sf)
+    first = jobs.daily_refresh(spark, sf, work, sources, 60340, dt.date(2024, 1, 20), glob="target_request*.parquet")
+    n1 = first.count()
+    second = jobs.daily_refresh(spark, sf, work, sources, 60340, dt.date(2024, 1, 20), glob="target_request*.parquet")
+    assert second.count() == n1
+    deltas = spark.read.parquet(os.path.join(work, "ingest", "ledger_delta"))
+    assert deltas.select("batch").distinct().count() == 1
