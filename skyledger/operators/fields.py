@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import sky
 from skyledger.schema import SITES
+from skyledger.session import staged
 
 # Search radii in degrees; the last level covers the whole sphere.
 NEAREST_LEVELS_DEG: tuple[float, ...] = (2.0, 8.0, 32.0, 180.0)
@@ -113,7 +114,7 @@ def nearest_field(targets: DataFrame, fields: DataFrame,
         return _nearest_field_partitioned(targets, fields, levels, key)
     # The cell tables of all levels are built once and staged (a small, fixed dimension);
     # each level broadcasts its slice of that copy.
-    cells = _all_levels(fields, levels).checkpoint(eager=True)
+    cells = staged(_all_levels(fields, levels))
     out = targets
     found = None
     for i, radius in enumerate(levels):

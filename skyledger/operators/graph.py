@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import staged
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
@@ -22,11 +24,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = staged(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     all_nodes = both.select(F.col("a").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node").filter(F.col("node").isNotNull()))
-    labels = all_nodes.distinct().select("node", F.col("node").alias("label")).checkpoint()
+    labels = staged(all_nodes.distinct().select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offered = both.join(labels, both["a"] == labels["node"]).select(
             F.col("b").alias("node"), "label")
@@ -34,13 +36,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         parent = step.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = step.join(parent, step["label"] == parent["_p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = staged(jumped)
         moved = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if moved == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
 def with_sizes(components: DataFrame) -> DataFrame:

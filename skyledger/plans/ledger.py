@@ -25,6 +25,7 @@ from skyledger.schema import (
     CATALOG_COLUMNS, EXPORT_TARGET_COLUMNS, IDENTITY_COLUMNS, RAW_COLUMNS,
     STACKED_ID_COLUMNS, STACKED_ID_SCHEMA, STORED_METADATA_COLUMNS, TARGET_COLUMNS,
 )
+from skyledger.session import staged
 from skyledger.sources import sinks
 from skyledger.sources.tables import read_table, table_path
 
@@ -336,7 +337,7 @@ def run_export(spark: SparkSession, targets: DataFrame, assignments: DataFrame,
     labels = screening.mode_labels(sources.design_modes)
     out = observable_targets(targets, assignments, sources, site, night, plan, labels).drop("n_done")
     # Staged once: the range partitioning of the write samples its input in a pass of its own.
-    return sinks.publish_targets(out.checkpoint(eager=True), root, fields.normalise_site(site), day)
+    return sinks.publish_targets(staged(out), root, fields.normalise_site(site), day)
 
 
 # ---------------------------------------------------------------------------

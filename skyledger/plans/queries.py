@@ -25,7 +25,7 @@ from skyledger.operators import (
 from skyledger.plans import ids, jobs
 from skyledger.plans import ledger as L
 from skyledger.schema import RAW_COLUMNS, STACKED_ID_COLUMNS, STACKED_ID_SCHEMA
-from skyledger.session import new_work_dir, tune_session
+from skyledger.session import new_work_dir, staged, tune_session
 from skyledger.sources import sinks
 from skyledger.sources.tables import read_table, read_target_files, table_path
 from skyledger.streaming import ingest
@@ -53,15 +53,10 @@ def _sources(spark: SparkSession, root: str) -> L.Sources:
     return L.sources_from_folder(spark, root)
 
 
-def _staged(df: DataFrame) -> DataFrame:
-    """Write a DataFrame that several steps reuse to the checkpoint folder, cutting its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def _ledger_and_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Loaded targets and their cross-match assignments, each computed once."""
-    targets = _staged(loaded(spark, root))
-    return targets, _staged(L.crossmatch(targets, _sources(spark, root)))
+    targets = staged(loaded(spark, root))
+    return targets, staged(L.crossmatch(targets, _sources(spark, root)))
 
 
 def _assigned(spark: SparkSession, root: str, targets: DataFrame | None = None) -> DataFrame:

@@ -69,6 +69,13 @@ def tune_session(spark: SparkSession) -> None:
     planning time than it can save (the filters that matter are explicit).
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    checkpoint_root(spark)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
 
+
+def staged(df):
+    """Write a DataFrame to the shared checkpoint folder and continue from that copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
