@@ -23,7 +23,7 @@ from skyledger.operators import exposures, fields, identity, load, match, qualit
 from skyledger.operators.carton import select_carton
 from skyledger.schema import (
     CATALOG_COLUMNS, EXPORT_TARGET_COLUMNS, IDENTITY_COLUMNS, RAW_COLUMNS,
-    STACKED_ID_COLUMNS, STACKED_ID_SCHEMA, STORED_METADATA_COLUMNS, TARGET_COLUMNS,
+    STACKED_ID_COLUMNS, STORED_METADATA_COLUMNS, TARGET_COLUMNS,
 )
 from skyledger.session import staged
 from skyledger.sources import sinks
@@ -124,13 +124,6 @@ TARGET_LINK_SCHEMA = T.StructType([
     T.StructField("best", T.BooleanType()), T.StructField("plan_id", T.StringType()),
     T.StructField("added_by_phase", T.ShortType()),
 ])
-CATALOG_ADDED_SCHEMA = T.StructType([
-    T.StructField("catalogid", T.LongType()), T.StructField("iauname", T.StringType()),
-    T.StructField("ra", T.DoubleType()), T.StructField("dec", T.DoubleType()),
-    T.StructField("pmra", T.FloatType()), T.StructField("pmdec", T.FloatType()),
-    T.StructField("parallax", T.FloatType()), T.StructField("lead", T.StringType()),
-    T.StructField("version_id", T.IntegerType()), T.StructField("request_id", T.LongType()),
-])
 
 
 # ---------------------------------------------------------------------------
@@ -374,6 +367,3 @@ def carton_selection(targets: DataFrame, assignments: DataFrame) -> DataFrame:
 def export_columns() -> list[str]:
     return list(EXPORT_TARGET_COLUMNS)
 
-
-def empty_stacked(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STACKED_ID_SCHEMA)

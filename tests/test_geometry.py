@@ -181,3 +181,15 @@ def test_duplicate_groups_equal_brute_force(spark):
     want = {x: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for x in g}
     assert got == want
     assert got[int(ids[-1])] == (int(ids[-6]), 6)
+
+
+def test_field_radius_check_fails_when_a_target_is_outside(spark):
+    rows = [("APO", 1.2), ("APO", 1.49), ("LCO", 0.5)]
+    ok = spark.createDataFrame(rows, "observatory string, field_separation double")
+    report = fields.field_radius_report(ok)
+    fields.check_field_radius(report)
+    bad = ok.unionByName(spark.createDataFrame([("LCO", 0.96)], "observatory string, field_separation double"))
+    got = {r["observatory"]: r["n_outside"] for r in fields.field_radius_report(bad).collect()}
+    assert got == {"APO": 0, "LCO": 1}
+    with pytest.raises(ValueError):
+        fields.check_field_radius(fields.field_radius_report(bad))
