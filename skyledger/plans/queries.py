@@ -11,7 +11,6 @@ session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
