@@ -68,13 +68,10 @@ def mode_limits(design_modes: DataFrame) -> DataFrame:
 
 
 def modes_by_instrument(design_modes: DataFrame) -> DataFrame:
-    """(instrument, modes) where modes is the array of (mode, lo, hi) of every label."""
-    lim = _instrument_limits(design_modes).withColumn("_o", F.monotonically_increasing_id())
+    """(instrument, modes) where modes is the array of (mode, lo, hi) of every label, sorted by label."""
+    lim = _instrument_limits(design_modes)
     return lim.groupBy("instrument").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("_o", "mode", "lo", "hi"))),
-            lambda s: F.struct(s["mode"].alias("mode"), s["lo"].alias("lo"), s["hi"].alias("hi")),
-        ).alias("modes"))
+        F.array_sort(F.collect_list(F.struct("mode", "lo", "hi"))).alias("modes"))
 
 
 def passes_limits(mags: Column, lo: Column, hi: Column) -> Column:
@@ -224,13 +221,18 @@ def with_mode_flags(targets: DataFrame, masks: DataFrame, design_modes: DataFram
     """Add bn_<mode>_valid and mag_lim_<mode>_valid for every mode; untested modes are false."""
     df = with_mask_hits(targets, masks, to_epoch)
     df = with_mag_checks(df, design_modes)
-    mag = F.map_from_entries(F.col("mag_checks"))
+    # mag_checks holds every label in sorted order, so a label's result is usually found by
+    # position; when ``labels`` is not the full set, the lookup by name answers instead.
+    position = {label: i for i, label in enumerate(sorted(labels))}
+    by_name = F.map_from_entries(F.col("mag_checks"))
     mode = F.col("sky_brightness_mode")
     cols = {}
     for label in labels:
         t = tested_in(label, mode)
+        check = F.get(F.col("mag_checks"), position[label])
+        passed = F.coalesce(F.when(check["mode"] == F.lit(label), check["passed"]), by_name[F.lit(label)])
         cols[f"bn_{label}_valid"] = t & ~F.array_contains(F.col("masked"), F.lit(label))
-        cols[f"mag_lim_{label}_valid"] = t & F.coalesce(mag[F.lit(label)], F.lit(False))
+        cols[f"mag_lim_{label}_valid"] = t & F.coalesce(passed, F.lit(False))
     return df.withColumns(cols).drop("masked", "mag_checks")
 
 

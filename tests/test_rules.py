@@ -159,3 +159,21 @@ def test_bright_neighbour_mask_per_instrument(spark):
         screening.read_masks(spark, "/nonexistent/mask/folder")
     with pytest.raises(screening.MaskSourceError):
         screening.read_masks(spark, None)
+
+
+def test_mode_flags_agree_with_the_long_checks(spark, data_dir):
+    import os
+    from skyledger.plans import queries as Q
+
+    folder = os.path.join(data_dir, "sf0.001")
+    flags = {r["request_id"]: r.asDict() for r in Q.mode_flags(spark, folder).collect()}
+    mags = {(r["request_id"], r["mode"]): r["passed"] for r in Q.check_mag_limits(spark, folder).collect()}
+    bns = {(r["request_id"], r["mode"]): r["bn_valid"] for r in Q.bright_neighbour_check(spark, folder).collect()}
+    modes = {r["request_id"]: r["sky_brightness_mode"] for r in Q.loaded(spark, folder).collect()}
+    labels = sorted({m for _, m in mags})
+    assert flags
+    for rid, row in flags.items():
+        for label in labels:
+            tested = label.startswith(modes[rid]) or modes[rid] == "either"
+            assert row[f"mag_lim_{label}_valid"] == (tested and mags[(rid, label)])
+            assert row[f"bn_{label}_valid"] == (tested and bns[(rid, label)])
