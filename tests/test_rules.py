@@ -177,3 +177,20 @@ def test_mode_flags_agree_with_the_long_checks(spark, data_dir):
             tested = label.startswith(modes[rid]) or modes[rid] == "either"
             assert row[f"mag_lim_{label}_valid"] == (tested and mags[(rid, label)])
             assert row[f"bn_{label}_valid"] == (tested and bns[(rid, label)])
+
+
+def test_file_verdicts_and_offending_rows(spark):
+    from skyledger.operators import stats
+
+    good_file = "drop/test_program/2024-01-10/targets_0001.csv"
+    bad_file = "drop/test_program/2024-01-10/targets_0002.parquet"
+    df = frame(spark, row(request_id=1, source_file=good_file), row(request_id=2, source_file=good_file),
+               row(request_id=3, source_file=bad_file), row(request_id=3, source_file=bad_file, fiber_type="boss"))
+    verdicts = {r["source_file"]: r for r in stats.validate_files(df).collect()}
+    assert verdicts[good_file]["passed"] and verdicts[good_file]["first_failed_rule"] is None
+    assert verdicts[bad_file]["failed_rules"] == [2, 9] and verdicts[bad_file]["first_failed_rule"] == 2
+    with pytest.raises(stats.FileValidationError):
+        stats.assert_files_pass(stats.validate_files(df))
+    stats.assert_files_pass(stats.validate_files(df.filter(F.col("source_file") == good_file)))
+    offending = {(r["request_id"], r["rule"]) for r in stats.rule_failures(df).collect()}
+    assert offending == {(3, 2), (3, 9)}
