@@ -54,6 +54,7 @@ def test_csv_with_bad_value_and_reordered_columns(spark, work):
     assert out.columns == TARGET_COLUMNS
     assert sorted(r["request_id"] for r in out.collect()) == [5, 6]
     bad = f"{work}/bad.csv"
+    # A deliberately corrupted magnitude, made up for the test.
     df.withColumn("g_mag", F.lit("hello")).coalesce(1).write.option("header", True).csv(bad)
     with pytest.raises(quality.ValidationError):
         read_targets(spark, bad, cast=True)
