@@ -55,15 +55,10 @@ ORACLE_PARTS: dict[str, list[str]] = {
     "link_integrity": [],
     "flatten_ids": ["flat_cte"],
     "export_id_delta": [],
-    "apply_id_delta": [],
     "backup_id_tables": [],
     "link_versions": MATCH,
     "extend_stacked_ids": MATCH + ["link_versions_cte"],
     "select_carton": MATCH,
-    "new_targets": ["split"],
-    "identity_drift": ["split"],
-    "upsert_metadata": ["split"],
-    "integrity_check": LOAD,
     "stream_quarantine": ["stream_reasons_cte"],
     "arrivals_by_day": [],
     "ingest_stream": ["stream_reasons_cte"],
@@ -74,6 +69,11 @@ def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip()
 
 
+def renamed_load(suffix: str, source: str) -> str:
+    """The loading definitions over another source, with their names suffixed."""
+    return _renamed_load(suffix, source)
+
+
 def _renamed_load(suffix: str, source: str) -> str:
     text = _read("load_ctes")
     text = re.sub(r"\bFROM target_request\b", f"FROM {source}", text)
@@ -82,9 +82,12 @@ def _renamed_load(suffix: str, source: str) -> str:
     return text
 
 
+def shared_part(name: str) -> str:
+    """One shared definition file, ready to join into a WITH list."""
+    return _part(name)
+
+
 def _part(name: str) -> str:
-    if name == "split":
-        return ",\n".join([_read("split_ctes"), _renamed_load("s", "raw_s"), _renamed_load("b", "raw_b")])
     text = _strip_leading_comments(_read(name))
     return text[1:].lstrip() if text.startswith(",") else text
 
