@@ -193,3 +193,13 @@ def test_field_radius_check_fails_when_a_target_is_outside(spark):
     assert got == {"APO": 0, "LCO": 1}
     with pytest.raises(ValueError):
         fields.check_field_radius(fields.field_radius_report(bad))
+
+
+def test_pick_best_with_and_without_shared_entries(spark):
+    cands = spark.createDataFrame(
+        [(1, 100, 0.5), (1, 101, 0.5), (2, 100, 0.2), (3, 102, 0.9), (3, 100, 0.1)],
+        "request_id long, catalogid long, distance double")
+    shared = {r["request_id"]: r["catalogid"] for r in match.pick_best(cands).collect()}
+    assert shared == {1: 100, 2: 100, 3: 100}
+    alone = {r["request_id"]: r["catalogid"] for r in match.pick_best(cands, allow_multiple_bests=False).collect()}
+    assert alone == {3: 100}
