@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, passage_dedup
+from skyledger.llm import byte_bpe, decontamination, passage_dedup, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +18,11 @@ def sha256(column) -> Column:
     return F.sha2(column, 256)
 
 
+def tokenizer_path(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 13 words or more that an earlier one has, as a digest."""
     kept = passage_dedup.remove_repeated_passages(table(spark, folder, "documents"))
@@ -29,3 +36,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         sha256(F.array_join("items", ",")).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's byte-level BPE tokens, and the bytes they decode to, as digests."""
+    ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    tokens = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    return tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                         sha256(F.array_join(F.col("tokens").cast("array<string>"), ",")).alias("ids_sha256"),
+                         sha256("decoded").alias("decoded_sha256"))
+
+
+def token_totals(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """Tokens of each document for a lower-casing word tokenizer, and whether they exceed a model's limit."""
+    documents = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = token_counts.count_tokens(documents, tokenizer_path("word_bpe_49k.json"))
+    return counted.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > limit).alias("over_limit"))
