@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import byte_bpe, decontamination, passage_dedup, token_counts
+from skyledger.llm import byte_bpe, decontamination, language_id, passage_dedup, token_counts, topk_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,18 @@ def token_totals(spark: SparkSession, folder: str, limit: int = 2048) -> DataFra
     counted = token_counts.count_tokens(documents, tokenizer_path("word_bpe_49k.json"))
     return counted.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_tokens",
                           (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, learned from three quarters of the labelled documents."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    machines = language_id.train(documents.where(~F.col("held_out")))
+    return language_id.predict_language(documents.drop("lang"), machines).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner products for every twentieth vector."""
+    vectors = topk_search.whole_components(table(spark, folder, "embeddings"))
+    return topk_search.top_k(vectors, vectors.where("id % 20 = 0"), 20)
