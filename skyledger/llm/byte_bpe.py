@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast, TaskContext
@@ -48,12 +49,22 @@ class _Numbers(dict):
         return number
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers byte by byte place; most are small."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(packed, 4 * n, codec="zstd"), np.uint8)
+    return places.reshape(4, n).T.copy().view(np.int32).reshape(-1)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], _Numbers]]:
     """Blocks of whole documents: number, rows, each row's word numbers, and the words."""
     split = regex.compile(PATTERN).findall
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        sizes = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()])
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
         first = 0
         while first < len(sizes):
             done = sizes[first - 1] if first else 0
@@ -74,14 +85,18 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     give the same rows in the same order, as a stored table does.
     """
     table = documents.sparkSession.sparkContext.broadcast(ranks)
+    kind = np.uint16 if max(ranks.values(), default=0) < 1 << 16 else np.int32
     docs = documents.select(F.col(id_column).alias("id"), "text")
     id_type = docs.schema["id"].dataType.simpleString()
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows, coded, words in _blocks(batches):
+            bounds = pa.array([0, len(coded)], pa.int32())
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(coded), block)), rows.column("id"), pa.array(np.full(len(coded), len(words))),
-                pa.array([c.tobytes() for c in coded], pa.binary())], names=["block", "id", "n_words", "words"])
+                pa.array([block]), pa.array([len(words)]), pa.ListArray.from_arrays(bounds, rows.column("id")),
+                pa.ListArray.from_arrays(bounds, pa.array([len(c) for c in coded], pa.int32())),
+                pa.array([_pack(np.concatenate(coded))], pa.binary())],
+                names=["block", "n_words", "ids", "lengths", "words"])
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, _, words in _blocks(batches):
@@ -97,7 +112,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
             out = []
             for word in batch.column("word").to_pylist():
                 if word != last:
-                    last, tokens = word, np.array(merge(word), np.int32).tobytes()
+                    last, tokens = word, np.array(merge(word), kind).tobytes()
                 out.append(tokens)
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("number"), pa.array(out, pa.binary())],
                                              names=["block", "number", "tokens"])
@@ -105,27 +120,31 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     def reassemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words.column("number").to_numpy())
         tokens = words.column("tokens").combine_chunks().take(pa.array(order))
-        if texts.num_rows and texts.column("n_words")[0].as_py() != len(tokens):
+        if texts.column("n_words").to_pylist() != [len(tokens)] and texts.column("n_words").to_pylist() != [0]:
             raise RuntimeError("the documents changed between two readings; store them first")
         _, ends, data = tokens.buffers()
-        start = np.frombuffer(ends, np.int32)[:len(tokens) + 1] // 4 if len(tokens) else np.zeros(1, np.int32)
-        ids = np.frombuffer(data, np.int32) if data is not None else np.zeros(0, np.int32)
-        size, flat, lengths = np.diff(start), [], []
-        for coded in texts.column("words").to_pylist():
-            code = np.frombuffer(coded, np.int32)
-            n = size[code]
-            total = int(n.sum())
-            flat.append(ids[np.arange(total) + np.repeat(start[code] - np.cumsum(n) + n, n)])
-            lengths.append(total)
-        offsets = pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32))
-        return pa.table({"id": texts.column("id"),
-                         "tokens": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(flat or [ids[:0]])))})
+        start = np.frombuffer(ends, np.int32)[:len(tokens) + 1].astype(np.int64) // np.dtype(kind).itemsize
+        ids = np.frombuffer(data, kind) if len(tokens) else np.zeros(0, kind)
+        size = np.diff(start)
+        bounds = np.r_[0, np.cumsum(texts.column("lengths")[0].values.to_numpy())]
+        coded = _unpack(texts.column("words")[0].as_py(), int(bounds[-1]))
+        ends = [0]
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            ends.append(ends[-1] + int(size[coded[a:b]].sum()))
+        flat = np.empty(ends[-1], np.int32)
+        for a, b, first, last in zip(bounds[:-1], bounds[1:], ends[:-1], ends[1:]):
+            n = size[coded[a:b]]
+            flat[first:last] = ids[np.arange(last - first) + np.repeat(start[coded[a:b]] - np.cumsum(n) + n, n)]
+        return pa.table({"id": texts.column("ids")[0].values,
+                         "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
 
     merged = (docs.mapInArrow(distinct_words, "block long, number int, word string")
               .repartition("word").sortWithinPartitions("word")
               .mapInArrow(merge_words, "block long, number int, tokens binary"))
-    return (docs.mapInArrow(positions, f"block long, id {id_type}, n_words long, words binary").groupBy("block")
-            .cogroup(merged.groupBy("block")).applyInArrow(reassemble, f"id {id_type}, tokens array<int>")
+    placed = docs.mapInArrow(
+        positions, f"block long, n_words long, ids array<{id_type}>, lengths array<int>, words binary")
+    return (placed.groupBy("block").cogroup(merged.groupBy("block"))
+            .applyInArrow(reassemble, f"id {id_type}, tokens array<int>")
             .withColumnRenamed("id", id_column))
 
 
@@ -139,7 +158,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = table.value.__getitem__
-        for batch in batches:
+        for batch in (b.slice(k, 1000) for b in batches for k in range(0, len(b), 1000)):
             decoded = [None if t.values is None else b"".join(map(get, t.values.to_numpy().tolist()))
                        for t in batch.column("tokens")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*names, "decoded"])

@@ -28,7 +28,7 @@ FAMILIES = {"germanic": ["en", "de", "nl", "da", "sv", "no"], "romance": ["fr",
             "slavic": ["ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr"]}
 
 FEATURES = 1 << 12
-SAMPLE_TEXTS = 700
+SAMPLE_TEXTS = 400
 
 #: Bytes of text scored together.
 PIECE_BYTES = 1 << 20
@@ -78,15 +78,19 @@ def trigram_sums(texts: pa.Array, weights: np.ndarray | None = None) -> np.ndarr
     return total / np.maximum(np.diff(offsets) - 2, 1)[:, None]
 
 
-def _fit(x: np.ndarray, positive: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> np.ndarray:
+def _fit(x: np.ndarray, positive: np.ndarray, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
     """A linear support vector machine (squared hinge loss, both classes weighing the same), bias last."""
-    y = np.where(positive, 1.0, -1.0)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
-    w, ahead = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    rate = 1 / (2 * np.linalg.norm(x * np.sqrt(share)[:, None], 2) ** 2 + penalty)
+    y = np.where(positive, 1, -1).astype(x.dtype)
+    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(x.dtype)
+    w, ahead = np.zeros(x.shape[1], x.dtype), np.zeros(x.shape[1], x.dtype)
+    curve, size = np.ones(x.shape[1], x.dtype), 1.0
+    for _ in range(20):  # power iteration for the loss's largest curvature
+        curve = x.T @ (share * (x @ (curve / size)))
+        size = np.linalg.norm(curve)
+    rate = 1 / (2.2 * size + penalty)
     for k in range(steps):  # accelerated gradient descent
         slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - rate * (penalty * ahead - 2 * x.T @ (share * y * slack))
+        new = (ahead - rate * (penalty * ahead - 2 * x.T @ (share * y * slack))).astype(x.dtype)
         w, ahead = new, new + k / (k + 3) * (new - w)
     return w
 
@@ -109,10 +113,10 @@ def train(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Machines:
 
     rows = chosen.mapInArrow(features, "lang string, x binary").limit(2 * sample * len(languages)).toArrow()
     rows = rows.sort_by([("lang", "ascending"), ("x", "ascending")])
-    x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float32).reshape(-1, FEATURES).astype(np.float64)
+    x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float32).reshape(-1, FEATURES)
     lang = np.searchsorted(languages, rows.column("lang").to_pylist())
     scale = 1 / np.sqrt(x.mean(0) + 1e-5)  # rare trigrams tell languages apart as well as frequent ones
-    x = np.c_[x * scale, np.ones(len(x))]
+    x = np.c_[x * scale, np.ones(len(x), np.float32)]
     names = {member: family for family, members in FAMILIES.items() for member in members}
     families = [names.get(code, code) for code in languages]
     family_of = np.unique(families, return_inverse=True)[1]
@@ -121,7 +125,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Machines:
     for a, b in duels:
         own = (lang == a) | (lang == b)
         weights.append(_fit(x[own], lang[own] == a))
-    return Machines(languages, family_of, np.array(weights).T * np.r_[scale, 1][:, None], duels)
+    return Machines(languages, family_of, np.array(weights, np.float64).T * np.r_[scale, 1][:, None], duels)
 
 
 def _decide(machines: Machines, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import byte_bpe, decontamination, language_id, passage_dedup, token_counts, topk_search
+from skyledger.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    ngram_join,
+    passage_dedup,
+    personal_data,
+    token_counts,
+    topk_search,
+    warc,
+)
+from skyledger.session import new_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +79,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the highest inner products for every twentieth vector."""
     vectors = topk_search.whole_components(table(spark, folder, "embeddings"))
     return topk_search.top_k(vectors, vectors.where("id % 20 = 0"), 20)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a WARC archive in the shared work folder, and list the records read back from it."""
+    archive = new_work_dir(spark, "pages")
+    warc.write_archive(table(spark, folder, "pages"), archive)
+    return warc.read_archive(spark, archive).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links to others."""
+    return ngram_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the strict spans, and all spans."""
+    found = personal_data.personal_spans(table(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, sha256(listed("base")).alias("base_sha256"), listed("spans").alias("spans"))

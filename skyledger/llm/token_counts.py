@@ -1,6 +1,6 @@
 """Count the tokens of every document, splicing huge ones from overlapping chunks.
 
-A document of up to ``chunk`` characters is encoded whole. A longer one is
+A document of up to ``chunk`` characters is encoded line by line. A longer one is
 encoded in chunks that overlap. Where both encodings of an overlap begin a
 token right behind white space, they agree for good: this tokenizer splits at
 white space before it merges, so nothing on one side of such a place can
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 CHUNK_CHARS = 20_000
 OVERLAP_CHARS = 200
@@ -37,28 +37,40 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-def count_long_text(text: str, token_starts: Callable[[str], np.ndarray], chunk: int = CHUNK_CHARS,
+def count_long_text(text: str, encode: Callable[[str], Encoding], chunk: int = CHUNK_CHARS,
                     overlap: int = OVERLAP_CHARS) -> int:
-    """Tokens of a text from overlapping chunks; ``token_starts`` gives the first character of each token."""
+    """Tokens of a text from overlapping chunks, each encoded by itself."""
     count, begin, end = 0, 0, min(chunk, len(text))
-    left = token_starts(text[:end])
+    left, left_at, first = encode(text[:end]), 0, 0  # the chunk, where it starts, and its first token that counts
     while end < len(text):
         lap, size = overlap, max(chunk, end - begin)
         while True:
             start = max(end - lap, begin)
-            right = token_starts(text[start:end + size]) + start
-            common = np.intersect1d(left, right)
-            stable = [p for p in common[(common > begin) & (common < end)].tolist()[::-1] if text[p - 1] in WHITE_SPACE]
-            if stable or start == begin:
+            right = encode(text[start:end + size])
+            splice = _common_boundary(text, left, left_at, right, start, begin, end)
+            if splice or start == begin:
                 break
             lap *= 2
-        if stable:
-            count += int((left < stable[0]).sum())
-            begin, left = stable[0], right[right >= stable[0]]
-        else:  # the new chunk begins where the old one did, and takes its place
-            left = right
-        end = min(end + size, len(text))
-    return count + len(left)
+        if splice:
+            begin, before, after = splice
+            count += before - first
+            first = after
+        else:  # the new chunk begins at the last splice, and takes the old one's place
+            first = 0
+        left, left_at, end = right, start, min(end + size, len(text))
+    return count + len(left) - first
+
+
+def _common_boundary(text: str, left: Encoding, left_at: int, right: Encoding, right_at: int, begin: int,
+                     end: int) -> tuple[int, int, int] | None:
+    """The last place in an overlap where both chunks begin a token behind white space, and those tokens' numbers."""
+    for at in range(end - 1, max(right_at, begin), -1):
+        if text[at - 1] in WHITE_SPACE and text[at] not in WHITE_SPACE:
+            before, after = left.char_to_token(at - left_at), right.char_to_token(at - right_at)
+            if before is not None and after is not None and (
+                    left.token_to_chars(before)[0] + left_at == right.token_to_chars(after)[0] + right_at == at):
+                return at, before, after
+    return None
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, chunk: int = CHUNK_CHARS,
@@ -76,9 +88,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, chunk: int = CHUNK_C
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
 
-        def starts(text: str) -> np.ndarray:
-            offsets = tokenizer.encode(text, add_special_tokens=False).offsets
-            return np.array([a for a, _ in offsets], np.int64)
+        def encode(text: str) -> Encoding:
+            return tokenizer.encode(text, add_special_tokens=False)
 
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
@@ -87,11 +98,12 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, chunk: int = CHUNK_C
             chars = 0
             for i, text in enumerate([*texts, None]):
                 if text is None or chars > BATCH_CHARS:
-                    found = tokenizer.encode_batch_fast([texts[k] for k in waiting], add_special_tokens=False)
-                    counts[waiting] = [len(x) for x in found]
+                    lines = [texts[k].split("\n") for k in waiting]  # line breaks are safe places too, and short texts are faster
+                    found = tokenizer.encode_batch_fast([x for own in lines for x in own], add_special_tokens=False)
+                    np.add.at(counts, np.repeat(waiting, [len(own) for own in lines]).astype(np.int64), [len(x) for x in found])
                     waiting, chars = [], 0
                 if text and len(text) > chunk:
-                    counts[i] = count_long_text(text, starts, chunk, overlap)
+                    counts[i] = count_long_text(text, encode, chunk, overlap)
                 elif text:
                     waiting.append(i)
                     chars += len(text)
