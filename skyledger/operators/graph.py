@@ -1,11 +1,12 @@
-"""Connected components of an edge list, as iterated DataFrame joins.
-
-Each node starts labelled with itself. A round takes, for every node, the
-smallest label among itself and its neighbours (a grouped ``min``, combined
-on the map side), then jumps each label to its label's label, which halves
-the distance to the component minimum. Rounds repeat until no label moves;
-the label is then the smallest node of the component. Each round's labels
-are checkpointed to the shared checkpoint folder to cut the lineage.
+"""Connected components of an edge list by alternating large and small stars.
+
+Every node first ties its larger neighbours to the smallest node it knows
+(large star), then its smaller neighbours and itself to the smallest of them
+(small star). Distances shrink by a factor each round, so long chains settle
+in about as many rounds as their length has binary digits, and the edges end
+as one star around the smallest node of each component. Minima are combined
+on the map side; each round's edges go to the shared checkpoint folder to cut
+the lineage.
 """
 
 from __future__ import annotations
@@ -16,33 +17,39 @@ from pyspark.sql import functions as F
 from skyledger.session import staged
 
 
+def _tie(edges: DataFrame) -> DataFrame:
+    """(a, b, least): every edge with the smallest node that ``a`` sees, itself included."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    return edges.join(least, "a").select("a", "b", F.least("a", "least").alias("least"))
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    large = _tie(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    small = _tie(large)
+    return (small.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+            .where("a != b").distinct())
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+                         nodes: DataFrame | None = None) -> DataFrame:
     """(node, component): the smallest node reachable from each node.
 
     ``nodes`` (column ``node``) adds isolated nodes. Edges are undirected.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    both = staged(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    all_nodes = both.select(F.col("a").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node").filter(F.col("node").isNotNull()))
-    labels = staged(all_nodes.distinct().select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["a"] == labels["node"]).select(
-            F.col("b").alias("node"), "label")
-        step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = step.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, step["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        jumped = staged(jumped)
-        moved = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if moved == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    e = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).where(
+        F.col(src).isNotNull() & F.col(dst).isNotNull())
+    e = staged(e.distinct())
+    ends = e.select(F.explode(F.array("a", "b")).alias("node"))
+    all_nodes = (ends if nodes is None else ends.unionByName(nodes.select("node").where("node is not null"))).distinct()
+    stars, before = e.where("a != b"), None
+    while True:
+        digest = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if digest == before or not digest[0]:
+            break
+        stars, before = staged(_round(stars)), digest
+    return all_nodes.join(stars, all_nodes["node"] == stars["a"], "left").select(
+        "node", F.coalesce("b", "node").alias("component"))
 
 
 def with_sizes(components: DataFrame) -> DataFrame:
