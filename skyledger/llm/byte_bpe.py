@@ -23,6 +23,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.words import pack_numbers, unpack_numbers
+
 #: How the rank files split a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,16 +51,6 @@ class _Numbers(dict):
         return number
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers byte by byte place; most are small."""
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    places = np.frombuffer(pa.decompress(packed, 4 * n, codec="zstd"), np.uint8)
-    return places.reshape(4, n).T.copy().view(np.int32).reshape(-1)
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], _Numbers]]:
     """Blocks of whole documents: number, rows, each row's word numbers, and the words."""
     split = regex.compile(PATTERN).findall
@@ -95,7 +87,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
             yield pa.RecordBatch.from_arrays([
                 pa.array([block]), pa.array([len(words)]), pa.ListArray.from_arrays(bounds, rows.column("id")),
                 pa.ListArray.from_arrays(bounds, pa.array([len(c) for c in coded], pa.int32())),
-                pa.array([_pack(np.concatenate(coded))], pa.binary())],
+                pa.array([pack_numbers(np.concatenate(coded))], pa.binary())],
                 names=["block", "n_words", "ids", "lengths", "words"])
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +119,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
         ids = np.frombuffer(data, kind) if len(tokens) else np.zeros(0, kind)
         size = np.diff(start)
         bounds = np.r_[0, np.cumsum(texts.column("lengths")[0].values.to_numpy())]
-        coded = _unpack(texts.column("words")[0].as_py(), int(bounds[-1]))
+        coded = unpack_numbers(texts.column("words")[0].as_py(), int(bounds[-1]))
         ends = [0]
         for a, b in zip(bounds[:-1], bounds[1:]):
             ends.append(ends[-1] + int(size[coded[a:b]].sum()))

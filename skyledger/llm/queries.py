@@ -11,6 +11,7 @@ from skyledger.llm import (
     byte_bpe,
     decontamination,
     language_id,
+    language_model,
     ngram_join,
     passage_dedup,
     personal_data,
@@ -106,3 +107,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, sha256(listed("base")).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document by a language model that learns from six sevenths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    documents = table(spark, folder, "documents")
+    model = language_model.fit(documents.where(~held_out))
+    return language_model.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -151,3 +151,13 @@ def covered(at: np.ndarray, size: int | np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` words lie in a window beginning at one of the words ``at``."""
     change = np.bincount(at, minlength=n + 1)[:n + 1] - np.bincount(at + size, minlength=n + 1)[:n + 1]
     return np.cumsum(change)[:n] > 0
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers byte by byte place; most are small."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, n: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(packed, 4 * n, codec="zstd"), np.uint8)
+    return places.reshape(4, n).T.copy().view(np.int32).reshape(-1)
