@@ -44,7 +44,7 @@ def site_label(observatory_pk) -> F.Column:
 
 def normalise_site(site: str) -> str:
     """The canonical site name ('APO' or 'LCO'); other names raise ValueError."""
-    name = (site or "").strip().upper()
+    name = (site or "").upper()
     if name not in SITES.values():
         raise ValueError(f"unknown site {site!r}; expected one of {sorted(SITES.values())}")
     return name

@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.magnitudes import usable
 from skyledger.operators.match import cone_join
 
 FEATURES = ["distance", "rank", "log_n_candidates", "has_gaia", "gaia_dg"]
@@ -27,12 +28,12 @@ def candidate_features(targets: DataFrame, catalog: DataFrame, gaia: DataFrame,
                        radius_arcsec: float = 3.0, version: int = 31) -> DataFrame:
     """Candidates of targets with a known catalogue entry, with features and a label."""
     known = targets.filter(F.col("catalogid").isNotNull()).select(
-        "request_id", "ra", "dec", F.col("catalogid").alias("true_catalogid"), "gaia_g_mag")
+        "request_id", "ra", "dec", F.col("catalogid").alias("true_catalogid"), usable(F.col("gaia_g_mag")).alias("gaia_g_mag"))
     cat = catalog.filter(F.col("version_id") == version).select("catalogid", "ra", "dec")
     pairs = cone_join(known, cat, radius_arcsec).select(
         "request_id", "catalogid", "true_catalogid", "gaia_g_mag", "distance",
         F.col("r_ra").alias("c_ra"), F.col("r_dec").alias("c_dec"))
-    g = gaia.select(F.col("source_id"), "ra", "dec", F.col("phot_g_mean_mag").cast("double").alias("g"))
+    g = gaia.select(F.col("source_id"), "ra", "dec", usable(F.col("phot_g_mean_mag")).alias("g"))
     near_gaia = cone_join(pairs.select("request_id", "catalogid", "c_ra", "c_dec"), g, 1.0,
                           left_pos=("c_ra", "c_dec")).groupBy("request_id", "catalogid").agg(
         F.min(F.struct("distance", "g")).alias("_n"))
@@ -43,7 +44,7 @@ def candidate_features(targets: DataFrame, catalog: DataFrame, gaia: DataFrame,
         .withColumn("rank", F.row_number().over(w).cast("double"))
         .withColumn("log_n_candidates", F.log1p(F.count(F.lit(1)).over(wn).cast("double")))
         .withColumn("has_gaia", F.col("_n").isNotNull().cast("double"))
-        .withColumn("gaia_dg", F.coalesce(F.abs(F.col("gaia_g_mag").cast("double") - F.col("_n.g")), F.lit(5.0)))
+        .withColumn("gaia_dg", F.coalesce(F.abs(F.col("gaia_g_mag") - F.col("_n.g")), F.lit(5.0)))
         .withColumn("label", (F.col("catalogid") == F.col("true_catalogid")).cast("double"))
         .drop("_n", "c_ra", "c_dec")
     )

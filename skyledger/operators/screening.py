@@ -303,21 +303,16 @@ OFFSET_FLAGS: dict[str, int] = {
 }
 
 
-def plan_offsets(targets: DataFrame, design_modes: DataFrame,
-                 optics: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """Per target and mode: the RA offset (arcsec) that dims the target below the mode's lower limits.
+#: Magnitudes by which a planned offset goes below a limit, which itself still fails.
+OFFSET_MARGIN = 0.01
 
-    For the largest excess dm = lo - mag over the limited bands, a Moffat
-    profile with the site's seeing gives r = a * sqrt(10^(0.4 dm / beta) - 1),
-    a = fwhm / (2 sqrt(2^(1/beta) - 1)). ``targets`` needs an ``observatory``
-    column. Returns (request_id, mode, offset_ra, offset_dec, flag).
-    """
-    optics = optics or DEFAULT_OPTICS
-    df = targets.select("request_id", "fiber_type", "observatory", "can_offset",
-                        "sky_brightness_mode", *_mag_cols())
-    mags = band_vector()
+
+def over_bright(targets: DataFrame, design_modes: DataFrame, *keep: str) -> DataFrame:
+    """Per target and mode of its instrument: ``dm``, the largest lower limit minus magnitude over
+    the bands at or above a limit (null if none is), and whether the target has any magnitude."""
+    df = targets.select("request_id", "fiber_type", *keep, *_mag_cols())
     modes = F.broadcast(modes_by_instrument(design_modes))
-    df = df.join(modes, df["fiber_type"] == modes["instrument"], "left").withColumn("_mags", mags)
+    df = df.join(modes, df["fiber_type"] == modes["instrument"], "left").withColumn("_mags", band_vector())
     excess = F.transform(F.col("modes"), lambda m: F.struct(
         m["mode"].alias("mode"),
         F.array_max(F.transform(F.sequence(F.lit(0), F.lit(len(BAND_NAMES) - 1)),
@@ -326,8 +321,38 @@ def plan_offsets(targets: DataFrame, design_modes: DataFrame,
                                                  m["lo"][i] - F.col("_mags")[i]))).alias("dm"),
         F.exists(F.col("_mags"), lambda x: x.isNotNull()).alias("has_mag"),
     ))
-    out = df.select("request_id", "observatory", "can_offset", "sky_brightness_mode",
-                    F.inline(excess))
+    return df.select("request_id", *keep, F.inline(excess))
+
+
+def dimming_offset(magnitudes: Column, fwhm: Column, beta: Column) -> Column:
+    """Distance (arcsec) from its centre at which a Moffat profile is fainter by so many magnitudes."""
+    a = fwhm / (2.0 * F.sqrt(F.pow(F.lit(2.0), 1.0 / beta) - 1.0))
+    return a * F.sqrt(F.pow(F.lit(10.0), 0.4 * magnitudes / beta) - 1.0)
+
+
+def required_offsets(targets: DataFrame, design_modes: DataFrame, fwhm: float = 1.5, beta: float = 5.0,
+                     max_offset: float = 10.0) -> DataFrame:
+    """(request_id, mode, excess, offset, flag) of over-bright targets, under one seeing for all sites.
+
+    Flag 0 has an offset; 1 means the target must not be offset, 2 that the offset would exceed ``max_offset``.
+    """
+    out = over_bright(targets, design_modes, "can_offset").where("dm is not null")
+    r = dimming_offset(F.col("dm") + OFFSET_MARGIN, F.lit(fwhm), F.lit(beta))
+    flag = F.when(~F.coalesce("can_offset", F.lit(False)), 1).when(r > max_offset, 2).otherwise(0)
+    return out.select("request_id", "mode", F.col("dm").alias("excess"),
+                      F.when(flag == 0, r).otherwise(0.0).alias("offset"), flag.alias("flag"))
+
+
+def plan_offsets(targets: DataFrame, design_modes: DataFrame,
+                 optics: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """Per target and mode: the RA offset (arcsec) that dims the target below the mode's lower limits.
+
+    The largest excess over the limited bands, and a small margin, must be lost
+    in the site's seeing. The sky level is that of the mode's family. ``targets``
+    needs an ``observatory`` column. Returns (request_id, mode, offset_ra, offset_dec, flag).
+    """
+    optics = optics or DEFAULT_OPTICS
+    out = over_bright(targets, design_modes, "observatory", "can_offset")
 
     def site_value(key: str) -> Column:
         expr = F.lit(None).cast("double")
@@ -336,11 +361,10 @@ def plan_offsets(targets: DataFrame, design_modes: DataFrame,
         return expr
 
     fwhm, beta, max_off = site_value("fwhm"), site_value("beta"), site_value("max_offset")
-    a = fwhm / (2.0 * F.sqrt(F.pow(F.lit(2.0), 1.0 / beta) - 1.0))
-    r = a * F.sqrt(F.pow(F.lit(10.0), 0.4 * F.col("dm") / beta) - 1.0)
+    r = dimming_offset(F.col("dm") + OFFSET_MARGIN, fwhm, beta)
     sky_level = F.lit(None).cast("double")
     for name, level in SKY_BRIGHTNESS.items():
-        sky_level = F.when(F.col("sky_brightness_mode") == name, F.lit(level)).otherwise(sky_level)
+        sky_level = F.when(F.col("mode").startswith(name), F.lit(level)).otherwise(sky_level)
     flag = (
         F.when(~F.col("has_mag"), F.lit(OFFSET_FLAGS["no_magnitude"]))
         .when(F.col("dm").isNull(), F.lit(OFFSET_FLAGS["not_needed"]))

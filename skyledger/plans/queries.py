@@ -421,6 +421,21 @@ def identity_components(spark, root):
     return comps.select(F.col("node").alias("catalogid"), "component", "component_size")
 
 
+def identity_component_sizes(spark, root):
+    """How many identity components of each size every survey has; null stands for those without a best link."""
+    comps = staged(identity_components(spark, root))
+    surveys = read_table(spark, root, "catalog_link").filter("best").select("catalogid", "survey").distinct()
+    return (comps.join(surveys, "catalogid", "left").groupBy("component", "component_size")
+            .agg(F.collect_set("survey").alias("surveys"))
+            .select("component_size", F.explode_outer("surveys").alias("survey"))
+            .groupBy("survey", "component_size").agg(F.count(F.lit(1)).alias("n_components")))
+
+
+def plan_offsets_check(spark, root):
+    """Offsets that over-bright targets need in each design mode, under one fixed seeing."""
+    return screening.required_offsets(loaded(spark, root), read_table(spark, root, "design_mode"))
+
+
 def duplicate_target_groups(spark, root, radius_arcsec: float = 1.0):
     return match.duplicate_groups(loaded(spark, root), radius_arcsec)
 
