@@ -67,6 +67,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
                 found = split(text.as_py() or "")
                 coded.append(np.fromiter(map(words.__getitem__, found), np.int32, len(found)))
             yield block, rows, coded, words
+            pa.default_memory_pool().release_unused()
             first, block = last, block + 1
 
 
@@ -83,18 +84,26 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows, coded, words in _blocks(batches):
-            bounds = pa.array([0, len(coded)], pa.int32())
+            bounds, n_words = pa.array([0, len(coded)], pa.int32()), len(words)
+            words.clear()  # the next block shall not find this one's words still in memory
+            lengths = pa.array([len(c) for c in coded], pa.int32())
+            numbers = np.concatenate(coded)
+            coded.clear()
             yield pa.RecordBatch.from_arrays([
-                pa.array([block]), pa.array([len(words)]), pa.ListArray.from_arrays(bounds, rows.column("id")),
-                pa.ListArray.from_arrays(bounds, pa.array([len(c) for c in coded], pa.int32())),
-                pa.array([pack_numbers(np.concatenate(coded))], pa.binary())],
+                pa.array([block]), pa.array([n_words]), pa.ListArray.from_arrays(bounds, rows.column("id")),
+                pa.ListArray.from_arrays(bounds, lengths), pa.array([pack_numbers(numbers)], pa.binary())],
                 names=["block", "n_words", "ids", "lengths", "words"])
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, _, words in _blocks(batches):
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32)),
-                pa.array(list(words), pa.string())], names=["block", "number", "word"])
+        for block, _, coded, words in _blocks(batches):
+            coded.clear()
+            found = pa.array(words, pa.string(), size=len(words))
+            words.clear()
+            for k in range(0, len(found), 100_000):
+                part = found[k:k + 100_000]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(part), block)), pa.array(np.arange(k, k + len(part), dtype=np.int32)), part],
+                    names=["block", "number", "word"])
 
     def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by word, so equal words follow each other."""
@@ -110,6 +119,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
                                              names=["block", "number", "tokens"])
 
     def reassemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         order = np.argsort(words.column("number").to_numpy())
         tokens = words.column("tokens").combine_chunks().take(pa.array(order))
         if texts.column("n_words").to_pylist() != [len(tokens)] and texts.column("n_words").to_pylist() != [0]:
