@@ -247,10 +247,17 @@ def crossmatch_assignments(targets: DataFrame, catalog: DataFrame, links: DataFr
                            ) -> tuple[DataFrame, DataFrame]:
     """Best entry of every target and the new catalogue entries phase 6 creates.
 
-    Returns (assignments, new_entries); assignments has (request_id,
-    catalogid, added_by_phase, distance).
+    ``reuse`` holds (request_id, catalogid) of entries that an interrupted run
+    made; these targets keep them, and no target is matched against them, so
+    the result is that of an uninterrupted run. Returns (assignments,
+    new_entries); assignments has (request_id, catalogid, added_by_phase, distance).
     """
-    matched = match_phases(targets, catalog, links, stacked, version, radius_arcsec)
+    searched, known = targets, catalog
+    if reuse is not None:
+        reuse = reuse.join(targets.select("request_id"), "request_id", "left_semi")
+        searched = targets.join(reuse.select("request_id"), "request_id", "left_anti")
+        known = catalog.join(reuse.select("catalogid"), "catalogid", "left_anti")
+    matched = match_phases(searched, known, links, stacked, version, radius_arcsec)
     unmatched = targets.join(matched.select("request_id"), "request_id", "left_anti")
     new_entries = allocate_catalog_ids(unmatched, catalog, run, version, reuse=reuse)
     phase6 = new_entries.select(

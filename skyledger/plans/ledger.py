@@ -237,7 +237,9 @@ def run_crossmatch(spark: SparkSession, ledger: Ledger, sources: Sources, plan:
 
     Order of writes: staged assignments, then new catalogue entries (with the
     request they were made for), then links. A rerun reuses entries already
-    made for a request, so a stop between writes leaves no duplicates.
+    made for a request, so a stop between writes leaves no duplicates. A dry
+    run counts what it would add and writes nothing, unless ``keep_temp`` asks
+    for the staged output.
     """
     targets = spark.read.parquet(ledger.identity)
     links = sinks.read_or_empty(spark, ledger.target_links, TARGET_LINK_SCHEMA).withColumnRenamed(
@@ -255,6 +257,8 @@ def run_crossmatch(spark: SparkSession, ledger: Ledger, sources: Sources, plan:
     catalog = full_catalog(spark, sources, ledger)
     assigned, new_entries = match.crossmatch_assignments(
         pending, catalog, sources.links, sources.stacked, version, radius_arcsec, run, reuse=reuse)
+    if dry_run and not keep_temp:
+        return CrossmatchReport(n_pending, new_entries.count(), assigned.count(), None)
     assigned.write.mode("overwrite").parquet(os.path.join(stage, "assignments"))
     new_entries.write.mode("overwrite").parquet(os.path.join(stage, "new_entries"))
     staged = spark.read.parquet(os.path.join(stage, "assignments"))
@@ -345,16 +349,20 @@ def new_stacked_rows(sources: Sources, assignments: DataFrame, today: dt.date) -
 
 def run_update_ids(spark: SparkSession, ledger: Ledger, sources: Sources, assignments: DataFrame,
                    today: dt.date) -> int:
-    """Pair entries across versions, give new triples a sky_id, append stacked and flat rows."""
+    """Pair entries across versions, give new triples a sky_id, append stacked and flat rows.
+
+    Flat rows follow from the stored stacked rows, so a rerun adds those that a stop left out.
+    """
     stacked_all = sources.stacked.select(*STACKED_ID_COLUMNS)
     if sinks.path_exists(spark, ledger.stacked_added):
         stacked_all = stacked_all.unionByName(spark.read.parquet(ledger.stacked_added))
     src = Sources(**{**sources.__dict__, "stacked": stacked_all})
     rows = new_stacked_rows(src, assignments, today)
     n = sinks.append_new(spark, rows, ledger.stacked_added, ["catalogid31"])
-    if n:
+    if sinks.path_exists(spark, ledger.stacked_added):
         added = spark.read.parquet(ledger.stacked_added)
-        flat = identity.flatten_ids(stacked_all.unionByName(added), sources.catalog).join(
+        stored = sources.stacked.select(*STACKED_ID_COLUMNS).unionByName(added)
+        flat = identity.flatten_ids(stored, sources.catalog).join(
             added.select("sky_id"), "sky_id", "left_semi")
         sinks.append_new(spark, flat, ledger.flat_added, ["sky_id", "catalogid", "version_id"])
     return n

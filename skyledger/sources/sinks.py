@@ -55,8 +55,9 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str]) ->
 def replace_table(spark: SparkSession, df: DataFrame, table_root: str) -> str:
     """Replace a table derived from itself without overwriting the path being read.
 
-    The new version is written to a fresh folder, then a pointer file names
-    it as current. Returns the new version's path.
+    The new version is written to a fresh folder, then a pointer row names it.
+    The newest pointer counts and old ones stay, so a stop at any moment
+    leaves a current version. Returns the new version's path.
     """
     version = f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
     target = os.path.join(table_root, version)
@@ -66,7 +67,7 @@ def replace_table(spark: SparkSession, df: DataFrame, table_root: str) -> str:
 
 
 def _write_pointer(spark: SparkSession, table_root: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").json(
         os.path.join(table_root, "_current"))
 
 
@@ -74,8 +75,8 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
     pointer = os.path.join(table_root, "_current")
     if not path_exists(spark, pointer):
         return None
-    row = spark.read.json(pointer).first()
-    return os.path.join(table_root, row["version"]) if row else None
+    newest = spark.read.schema("version string").json(pointer).agg(F.max("version")).first()[0]
+    return os.path.join(table_root, newest) if newest else None
 
 
 def read_current(spark: SparkSession, table_root: str, schema) -> DataFrame:
@@ -89,7 +90,7 @@ def publish_targets(df: DataFrame, root: str, site: str, day: dt.date) -> str:
     """Write the site's list for a day as Parquet partitioned by site and date.
 
     Files hold request_id ranges in order. A rerun for the same day replaces
-    only that day's partition. A small pointer marks the latest day as current.
+    only that day's partition. Pointer rows mark the latest day as current.
     """
     spark = df.sparkSession
     out = (
@@ -103,15 +104,16 @@ def publish_targets(df: DataFrame, root: str, site: str, day: dt.date) -> str:
         .agg(F.max(F.col("date").cast("string"))).first()[0]
     )
     spark.createDataFrame([(site, latest)], "site string, date string").coalesce(1).write.mode(
-        "overwrite").json(os.path.join(root, f"_current_{site}"))
+        "append").json(os.path.join(root, f"_current_{site}"))
     return os.path.join(root, f"site={site}", f"date={day.isoformat()}")
 
 
 def current_export(spark: SparkSession, root: str, site: str) -> DataFrame:
     """The site's current list: the partition the pointer names."""
-    row = spark.read.json(os.path.join(root, f"_current_{site}")).first()
+    pointer = spark.read.schema("site string, date string").json(os.path.join(root, f"_current_{site}"))
+    latest = pointer.agg(F.max("date")).first()[0]
     return (spark.read.parquet(root)
-            .filter((F.col("site") == site) & (F.col("date").cast("string") == row["date"]))
+            .filter((F.col("site") == site) & (F.col("date").cast("string") == latest))
             .drop("site", "date"))
 
 

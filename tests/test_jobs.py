@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from rows import frame, row
 from skyledger.plans import ids, jobs
 from skyledger.plans import ledger as L
@@ -70,19 +71,26 @@ def test_crossmatch_resumes_after_stop_between_entries_and_links(spark, work, sf
     ledger = L.Ledger(work)
     sources = L.sources_from_folder(spark, sf)
     L.run_load(spark, Q.raw_requests(spark, sf), ledger, 60340, NOW)
-    # A stop after the catalogue append: entries exist, links do not.
-    L.run_crossmatch(spark, ledger, sources, keep_temp=True)
-    entries_before = spark.read.parquet(ledger.catalog_added).count()
-    links = spark.read.parquet(ledger.target_links)
-    kept = links.filter("added_by_phase < 6")
-    kept.write.mode("overwrite").parquet(os.path.join(work, "links_partial"))
-    partial = spark.read.parquet(os.path.join(work, "links_partial"))
-    partial.write.mode("overwrite").parquet(os.path.join(work, "links_copy"))
-    spark.read.parquet(os.path.join(work, "links_copy")).write.mode("overwrite").parquet(ledger.target_links)
+    whole = L.Ledger(os.path.join(work, "whole"))
+    L.run_load(spark, Q.raw_requests(spark, sf), whole, 60340, NOW)
+    L.run_crossmatch(spark, whole, sources)
+    # A stop after the catalogue append: entries and the staged output exist, links do not.
+    with pytest.MonkeyPatch.context() as patch:
+        append = sinks.append_new
+
+        def stop_at_links(spark, df, path, key):
+            if path == ledger.target_links:
+                raise KeyboardInterrupt
+            return append(spark, df, path, key)
+
+        patch.setattr(sinks, "append_new", stop_at_links)
+        with pytest.raises(KeyboardInterrupt):
+            L.run_crossmatch(spark, ledger, sources)
+    assert not sinks.path_exists(spark, ledger.target_links)
     L.run_crossmatch(spark, ledger, sources, overwrite=True)
-    assert spark.read.parquet(ledger.catalog_added).count() == entries_before
-    final = spark.read.parquet(ledger.target_links)
-    assert final.count() == final.select("target_id").distinct().count() == spark.read.parquet(ledger.identity).count()
+    for table in ("catalog_added", "target_links"):
+        assert spark_rows(spark.read.parquet(getattr(ledger, table))) == spark_rows(
+            spark.read.parquet(getattr(whole, table)))
 
 
 def test_export_replaces_only_its_day_and_marks_latest(spark, work, sf):
@@ -144,6 +152,35 @@ def test_carton_load_twice_adds_nothing(spark, work, sf):
     assert spark.read.parquet(ledger.path("carton")).count() == 1
 
 
+def test_carton_load_completes_magnitudes_after_a_stop(spark, work, monkeypatch):
+    ledger = L.Ledger(work)
+    targets = frame(spark, row(request_id=1, g_mag=15.0), row(request_id=2, g_mag=16.0))
+    assigned = spark.createDataFrame([(1, 101, 1), (2, 102, 1)], "request_id long, catalogid long, added_by_phase short")
+    selection = L.carton_selection(targets, assigned)
+    positions = spark.sql("select id + 101 as catalogid, 1d ra, 2d dec, 0f pmra, 0f pmdec, 2016f epoch, 0f parallax from range(2)")
+    append = sinks.append_new
+
+    def stop_at_magnitudes(spark, df, path, key):
+        if path == ledger.path("magnitude"):
+            raise KeyboardInterrupt
+        return append(spark, df, path, key)
+
+    monkeypatch.setattr(sinks, "append_new", stop_at_magnitudes)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.run_carton(spark, ledger, selection, positions, 2, dt.date(2024, 1, 20))
+    monkeypatch.undo()
+    assert jobs.run_carton(spark, ledger, selection, positions, 2, dt.date(2024, 1, 20)) == 0
+    assert sorted(r["g"] for r in spark.read.parquet(ledger.path("magnitude")).collect()) == [15.0, 16.0]
+
+
+def test_a_version_pointer_that_was_not_finished_changes_nothing(spark, work):
+    sinks.replace_table(spark, spark.range(3), work)
+    spark.range(5).write.parquet(os.path.join(work, "v99990101T000000000000"))  # written, but never named as current
+    assert sinks.read_current(spark, work, "id long").count() == 3
+    sinks.replace_table(spark, spark.range(4), work)
+    assert sinks.read_current(spark, work, "id long").count() == 4
+
+
 def test_new_ids_beyond_the_run_range_fail(spark):
     from skyledger.operators import match
     lo, hi = match.run_range(10)
