@@ -11,7 +11,7 @@ token bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: UTF-8 bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 32 << 20
 
+#: Rows of token ids that travel together.
+BATCH_ROWS = 1000
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a file of base64 tokens and ranks."""
@@ -137,8 +140,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
         for a, b, first, last in zip(bounds[:-1], bounds[1:], ends[:-1], ends[1:]):
             n = size[coded[a:b]]
             flat[first:last] = ids[np.arange(last - first) + np.repeat(start[coded[a:b]] - np.cumsum(n) + n, n)]
-        return pa.table({"id": texts.column("ids")[0].values,
-                         "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
+        whole = pa.table({"id": texts.column("ids")[0].values,
+                          "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
+        return pa.Table.from_batches(whole.to_batches(max_chunksize=BATCH_ROWS), whole.schema)
 
     merged = (docs.mapInArrow(distinct_words, "block long, number int, word string")
               .repartition("word").sortWithinPartitions("word")
@@ -150,8 +154,13 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
             .withColumnRenamed("id", id_column))
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes of each row's ``tokens``; null tokens give null."""
+def decode(encoded: DataFrame, ranks: dict[bytes, int], then: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+           columns: str | None = None) -> DataFrame:
+    """Add ``decoded``, the bytes of each row's ``tokens``; null tokens give null.
+
+    ``then`` turns each decoded batch into one with ``columns`` (a schema string) where it was
+    decoded, for uses that need the texts only in passing and would otherwise send them on.
+    """
     pieces = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         pieces[rank] = token
@@ -160,9 +169,10 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = table.value.__getitem__
-        for batch in (b.slice(k, 1000) for b in batches for k in range(0, len(b), 1000)):
+        for batch in (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, len(b), BATCH_ROWS)):
             decoded = [None if t.values is None else b"".join(map(get, t.values.to_numpy().tolist()))
                        for t in batch.column("tokens")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*names, "decoded"])
+            out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*names, "decoded"])
+            yield then(out) if then else out
 
-    return encoded.mapInArrow(join, encoded.withColumn("decoded", F.lit(None).cast("binary")).schema)
+    return encoded.mapInArrow(join, columns if then else encoded.withColumn("decoded", F.lit(None).cast("binary")).schema)
