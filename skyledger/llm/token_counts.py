@@ -1,7 +1,7 @@
 """Count the tokens of every document, splicing huge ones from overlapping chunks.
 
-A document of up to ``chunk`` characters is encoded line by line. A longer one is
-encoded in chunks that overlap. Where both encodings of an overlap begin a
+A document of up to ``chunk`` characters is encoded word by word, each distinct
+word of many documents once. A longer one is encoded in chunks that overlap. Where both encodings of an overlap begin a
 token right behind white space, they agree for good: this tokenizer splits at
 white space before it merges, so nothing on one side of such a place can
 change the tokens on the other. The chunks are spliced there. An overlap
@@ -24,9 +24,12 @@ from tokenizers import Encoding, Tokenizer
 CHUNK_CHARS = 20_000
 OVERLAP_CHARS = 200
 
-#: Characters encoded by one call of the tokenizer.
+#: Characters of text whose new words are encoded by one call of the tokenizer.
 BATCH_CHARS = 1_000_000
 
+#: Characters of words whose counts a task remembers before it starts afresh.
+KNOWN_CHARS = 4_000_000
+
 WHITE_SPACE = " \t\n\r\v\f"
 
 
@@ -73,6 +76,29 @@ def _common_boundary(text: str, left: Encoding, left_at: int, right: Encoding, r
     return None
 
 
+class WordCounts:
+    """Tokens of texts, added up from those of their words.
+
+    Spaces and line breaks are safe places to cut, and most words have been seen before.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.known: dict[str, int] = {}
+        self.chars = 0
+
+    def count(self, texts: list[str]) -> list[int]:
+        if self.chars > KNOWN_CHARS:
+            self.known.clear()
+            self.chars = 0
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*words) - self.known.keys())
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, map(len, found)))
+        self.chars += sum(map(len, new))
+        return [sum(map(self.known.__getitem__, own)) for own in words]
+
+
 def count_tokens(documents: DataFrame, tokenizer_file: str, chunk: int = CHUNK_CHARS,
                  overlap: int = OVERLAP_CHARS) -> DataFrame:
     """Add n_tokens, the number of tokens the tokenizers library gives for ``text``.
@@ -91,22 +117,22 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, chunk: int = CHUNK_C
         def encode(text: str) -> Encoding:
             return tokenizer.encode(text, add_special_tokens=False)
 
+        words = WordCounts(tokenizer)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             counts = np.zeros(len(texts), np.int64)
             waiting: list[int] = []
             chars = 0
-            for i, text in enumerate([*texts, None]):
-                if text is None or chars > BATCH_CHARS:
-                    lines = [texts[k].split("\n") for k in waiting]  # line breaks are safe places too, and short texts are faster
-                    found = tokenizer.encode_batch_fast([x for own in lines for x in own], add_special_tokens=False)
-                    np.add.at(counts, np.repeat(waiting, [len(own) for own in lines]).astype(np.int64), [len(x) for x in found])
-                    waiting, chars = [], 0
-                if text and len(text) > chunk:
+            for i, text in enumerate(texts):
+                if len(text) > chunk:
                     counts[i] = count_long_text(text, encode, chunk, overlap)
-                elif text:
-                    waiting.append(i)
-                    chars += len(text)
+                    continue
+                waiting.append(i)
+                chars += len(text)
+                if chars > BATCH_CHARS:
+                    counts[waiting] = words.count([texts[k] for k in waiting])
+                    waiting, chars = [], 0
+            counts[waiting] = words.count([texts[k] for k in waiting])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts)], names=[*names, "n_tokens"])
 
     return documents.mapInArrow(count, documents.withColumn("n_tokens", F.lit(0).cast("long")).schema)
