@@ -341,28 +341,47 @@ def run_export(spark: SparkSession, targets: DataFrame, assignments: DataFrame,
 # Persistent ids and carton
 # ---------------------------------------------------------------------------
 
-def new_stacked_rows(sources: Sources, assignments: DataFrame, today: dt.date) -> DataFrame:
+def new_stacked_rows(sources: Sources, assignments: DataFrame, today: dt.date,
+                     every_entry: bool = False) -> DataFrame:
+    """New stacked rows for matched entries; with ``every_entry`` also for those without a link to another version."""
     matched = assignments.filter(F.col("added_by_phase").between(1, 5)).select("catalogid")
-    pairs = identity.link_versions(sources.links, matched)
-    return identity.extend_stacked_ids(pairs, sources.stacked, sources.catalog, today)
+    triples = identity.link_versions(sources.links, matched)
+    if every_entry:
+        triples = identity.with_lone_entries(triples, assignments)
+    return identity.extend_stacked_ids(triples, sources.stacked, sources.catalog, today)
+
+
+def stored_links(spark: SparkSession, ledger: Ledger) -> DataFrame:
+    """(request_id, catalogid, added_by_phase) of every link the cross-match has stored."""
+    return sinks.read_or_empty(spark, ledger.target_links, TARGET_LINK_SCHEMA).select(
+        F.col("target_id").alias("request_id"), "catalogid", "added_by_phase")
+
+
+def full_stacked(spark: SparkSession, sources: Sources, ledger: Ledger) -> DataFrame:
+    """The persistent ids plus those the ledger has added."""
+    base = sources.stacked.select(*STACKED_ID_COLUMNS)
+    if not sinks.path_exists(spark, ledger.stacked_added):
+        return base
+    return base.unionByName(spark.read.parquet(ledger.stacked_added))
 
 
 def run_update_ids(spark: SparkSession, ledger: Ledger, sources: Sources, assignments: DataFrame,
-                   today: dt.date) -> int:
+                   today: dt.date, every_entry: bool = False) -> int:
     """Pair entries across versions, give new triples a sky_id, append stacked and flat rows.
 
-    Flat rows follow from the stored stacked rows, so a rerun adds those that a stop left out.
+    With ``every_entry`` each assigned entry gets an id, those that the
+    ledger has created included. Flat rows follow from the stored stacked
+    rows, so a rerun adds those that a stop left out.
     """
-    stacked_all = sources.stacked.select(*STACKED_ID_COLUMNS)
-    if sinks.path_exists(spark, ledger.stacked_added):
-        stacked_all = stacked_all.unionByName(spark.read.parquet(ledger.stacked_added))
-    src = Sources(**{**sources.__dict__, "stacked": stacked_all})
-    rows = new_stacked_rows(src, assignments, today)
+    catalog = sources.catalog
+    if every_entry:  # an assigned entry counts as current, whatever version the catalogue gives it
+        catalog = full_catalog(spark, sources, ledger).withColumn("version_id", F.lit(CURRENT_VERSION))
+    src = Sources(**{**sources.__dict__, "stacked": full_stacked(spark, sources, ledger), "catalog": catalog})
+    rows = new_stacked_rows(src, assignments, today, every_entry)
     n = sinks.append_new(spark, rows, ledger.stacked_added, ["catalogid31"])
     if sinks.path_exists(spark, ledger.stacked_added):
         added = spark.read.parquet(ledger.stacked_added)
-        stored = sources.stacked.select(*STACKED_ID_COLUMNS).unionByName(added)
-        flat = identity.flatten_ids(stored, sources.catalog).join(
+        flat = identity.flatten_ids(full_stacked(spark, sources, ledger), catalog).join(
             added.select("sky_id"), "sky_id", "left_semi")
         sinks.append_new(spark, flat, ledger.flat_added, ["sky_id", "catalogid", "version_id"])
     return n

@@ -52,6 +52,8 @@ ORACLE_PARTS: dict[str, list[str]] = {
     "check_mag_limits": LOAD,
     "exposure_history": MATCH + ["history_cte"],
     "remaining_exposures": MATCH + ["history_cte"],
+    "object_exposures": [],
+    "program_progress": MATCH + ["fields_cte"],
     "link_integrity": [],
     "flatten_ids": ["flat_cte"],
     "export_id_delta": [],

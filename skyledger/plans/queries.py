@@ -324,6 +324,22 @@ def remaining_exposures(spark, root):
     return exposures.remaining_exposures(_active_with_catalog(spark, root), _pairs(spark, root))
 
 
+def object_exposures(spark, root):
+    """How often and when every persistent object was observed, at both sites together."""
+    return exposures.object_exposures(read_table(spark, root, "sky_id_stacked"), read_table(spark, root, "fiber_assignment"),
+                                      read_table(spark, root, "fiber_configuration"))
+
+
+def program_progress(spark, root, night: int = NIGHT):
+    """How far every program's requests have got."""
+    targets, assigned = _ledger_and_matches(spark, root)
+    found = assigned.filter(F.col("added_by_phase") < 6).select("request_id", "catalogid")  # new entries have no past
+    placed = L.with_nearest_field(targets, _sources(spark, root), PLAN).drop("catalogid").join(found, "request_id", "left")
+    pairs = _pairs(spark, root, "APO").withColumn("observatory", F.lit("APO")).unionByName(
+        _pairs(spark, root, "LCO").withColumn("observatory", F.lit("LCO")))
+    return exposures.program_progress(placed, pairs, night)
+
+
 def _export(spark, root, site: str, extra: list[str] | None = None, staged=None):
     sources = _sources(spark, root)
     targets, assigned = staged or _ledger_and_matches(spark, root)
@@ -402,6 +418,27 @@ def update_sky_ids(spark, root):
     return spark.read.parquet(work.stacked_added)
 
 
+def publish_sky_ids(spark, root, day: dt.date = TODAY):
+    """Load, match, and publish persistent ids to a replica (twice: the second adds nothing).
+
+    Returns every target's entry and persistent id as the replica has them.
+    """
+    work = L.Ledger(new_work_dir(spark, "publish"))
+    sources = _sources(spark, root)
+    L.run_load(spark, raw_requests(spark, root), work, NIGHT, NOW)
+    L.run_crossmatch(spark, work, sources, PLAN)
+    for _ in range(2):
+        jobs.publish_ids(spark, work, sources, day, work.path("id_delta"), work.path("replica"))
+    given = sinks.read_or_empty(spark, work.stacked_added, STACKED_ID_SCHEMA).filter(
+        F.col("last_updated") == F.lit(day)).select("sky_id", F.lit(True).alias("is_new"))
+    by_entry = (
+        spark.read.parquet(work.path("replica/sky_id_stacked")).groupBy(F.col("catalogid31").alias("catalogid"))
+        .agg(F.min(F.struct("sky_id", "ra_sky_id", "dec_sky_id")).alias("id")).select("catalogid", "id.*")
+    )
+    return L.stored_links(spark, work).join(by_entry, "catalogid", "left").join(given, "sky_id", "left").select(
+        "request_id", "catalogid", "sky_id", F.coalesce("is_new", F.lit(False)).alias("is_new"), "ra_sky_id", "dec_sky_id")
+
+
 def select_carton(spark, root):
     targets = loaded(spark, root)
     return L.carton_selection(targets, _assigned(spark, root, targets))

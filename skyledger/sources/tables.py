@@ -81,9 +81,17 @@ def read_targets(spark: SparkSession, path: str | DataFrame, cast: bool = False)
     return conform_schema(df, cast=cast)
 
 
-def _with_delivery(df: DataFrame) -> DataFrame:
-    """Keep delivery columns carried by the file; otherwise take them from the file's metadata."""
+def _with_delivery(df: DataFrame, by_name: bool = False) -> DataFrame:
+    """Keep delivery columns carried by the file; otherwise take them from the file's metadata.
+
+    With ``by_name`` a file's own ones are ignored, and ``source_file`` is its bare name.
+    """
     out = df
+    if by_name:
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        return df.select("*", F.col("_metadata.file_path").alias("_file"), name.alias("_name")).drop(
+            "source_file", "received_at").withColumn("received_at", F.lit(None).cast("timestamp")).withColumnRenamed(
+            "_name", "source_file")
     if "source_file" not in df.columns:
         out = out.withColumn("source_file", F.col("_metadata.file_path"))
     if "received_at" not in df.columns:
@@ -124,13 +132,15 @@ def _file_schema(spark: SparkSession, path: str) -> StructType | str:
         return f"Unreadable file: {str(error).splitlines()[0][:200]}"
 
 
-def scan_target_files(spark: SparkSession, paths: str | list[str]) -> TargetFiles:
+def scan_target_files(spark: SparkSession, paths: str | list[str], deliveries: DataFrame | None = None) -> TargetFiles:
     """Read all CSV and Parquet target files under the given folders or files, each by its own columns.
 
     Files with the same columns in the same order share a scan, and scans are
     joined by column name after casting, so neither the order of columns nor
     the format of one file affects another. A file that cannot be opened, lacks
     or repeats a column, or has a value that cannot be cast is rejected whole.
+    Quoted CSV text may hold commas, doubled quotes and line breaks.
+    ``deliveries`` (name, received_at) says when each file came, for files that don't carry it.
     """
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.{csv,parquet}").load(paths))
@@ -156,7 +166,11 @@ def scan_target_files(spark: SparkSession, paths: str | list[str]) -> TargetFile
             continue
         reader = spark.read.schema(schema)
         found = [unquote(f) for f in own]
-        df = _with_delivery(reader.option("header", True).csv(found) if is_csv else reader.parquet(*found))
+        if is_csv:
+            df = reader.options(header=True, multiLine=True, escape='"').csv(found)
+        else:
+            df = reader.parquet(*found)
+        df = _with_delivery(df, deliveries is not None)
         try:
             part = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields],
                              "_file", (cast_failures(df) > 0).alias("_bad"))
@@ -165,8 +179,12 @@ def scan_target_files(spark: SparkSession, paths: str | list[str]) -> TargetFile
             continue
         rows = rows.unionByName(part)
     bad = rows.filter("_bad").select(F.col("_file").alias("file")).distinct()
+    good = rows.join(bad, F.col("_file") == F.col("file"), "left_anti")
+    if deliveries is not None:
+        good = good.drop("received_at").join(
+            deliveries.select(F.col("name").alias("source_file"), "received_at"), "source_file", "left")
     return TargetFiles(
-        rows=rows.join(bad, F.col("_file") == F.col("file"), "left_anti").select(*RAW_SCHEMA.fieldNames()),
+        rows=good.select(*RAW_SCHEMA.fieldNames()),
         rejected=spark.createDataFrame(rejected, "file string, reason string").unionByName(
             bad.withColumn("reason", F.lit("Invalid values: some cannot be cast to the target schema"))))
 

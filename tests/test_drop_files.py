@@ -55,3 +55,17 @@ def test_stream_leaves_out_bad_files_and_records_them(spark, drop, work):
     ledger = ingest.ledger_from_deltas(spark, paths, 60340)
     assert sorted(tuple(r) for r in ledger.select("request_id", "ra", "dec").collect()) == EXPECTED
     assert spark.read.parquet(paths.rejected_files).count() == 4  # the stream passes over the empty file
+
+
+def test_quoted_text_and_delivery_times(spark, work):
+    """Text made up for the test: commas, doubled quotes and a line break inside quotes."""
+    folder = os.path.join(work, "drop (new)")
+    os.makedirs(folder)
+    target = frame(spark, row(request_id=1, ra=10.0, dec=20.0)).drop("received_at", "source_file")
+    values = target.first().asDict() | {"program": '"one, ""two""\nthree"'}
+    _csv(f"{folder}/a +1%.csv", target.columns, values)
+    came = spark.sql("SELECT 'a +1%.csv' AS name, TIMESTAMP '2024-01-10 12:00:00' AS received_at")
+    files = scan_target_files(spark, folder, came)
+    assert files.rejected.count() == 0
+    found, = files.rows.selectExpr("program", "source_file", "CAST(received_at AS string) AS at").collect()
+    assert tuple(found) == ('one, "two"\nthree', "a +1%.csv", "2024-01-10 12:00:00")
