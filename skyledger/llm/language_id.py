@@ -35,6 +35,9 @@ PIECE_BYTES = 1 << 20
 
 UNDETERMINED = "und"
 
+#: Texts needed to tell which scores are too low.
+LEAST_TEXTS = 100
+
 
 @dataclass
 class Machines:
@@ -167,3 +170,15 @@ def predict_language(documents: DataFrame, machines: Machines) -> DataFrame:
     return documents.mapInArrow(predict, schema).withColumns({
         "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNDETERMINED),
         "score": F.when(letters, F.col("score")).otherwise(0.0)})
+
+
+def least_score(labelled: DataFrame, machines: Machines) -> float:
+    """Half the score that 99.9 % of the texts reach in each labelled language, in the language that scores lowest.
+
+    The texts should be others than those the machines learned from. With fewer than
+    ``LEAST_TEXTS`` of them it is 0, as a few scores don't show how low good texts reach.
+    """
+    texts = labelled.select("text", "lang").where(r"lang is not null and text rlike '\\p{L}'")
+    found = predict_language(texts, machines).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("score", F.lit(0.001)).alias("low")).collect()
+    return min(r.low for r in found) / 2 if sum(r.n for r in found) >= LEAST_TEXTS else 0.0
