@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from skyledger.llm import (
     byte_bpe,
     decontamination,
+    filter_audit,
     language_id,
     language_model,
     ngram_join,
     passage_dedup,
     personal_data,
+    posting_search,
     token_counts,
     topk_search,
     warc,
+    whitening,
 )
 from skyledger.session import new_work_dir
 
@@ -131,3 +134,25 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each language, in all orders of applying them."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one row each."""
+    vectors = whitening.in_steps(table(spark, folder, "embeddings"))
+    model = whitening.fit(vectors)
+    explained = F.array(*(F.lit(float(share)) for share in model.explained)).cast("array<double>")
+    return whitening.whiten(vectors, model).select(
+        F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def neighbouring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 vectors with the highest inner products for every twentieth vector, by posting lists."""
+    vectors = posting_search.usable_vectors(table(spark, folder, "embeddings"))
+    return posting_search.nearest(vectors, vectors.where("id % 20 = 0"), 20)
