@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.columns import keeping_columns
 from skyledger.llm.words import PLAIN_WORDS, Piece, covered, pieces
 
 WINDOW_WORDS = 10
@@ -223,29 +224,31 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: in
     return out
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans = batch.column("spans").to_pylist()
+        hit = np.flatnonzero([bool(x) for x in spans])
+        texts = batch.column("text").to_pylist() if len(hit) else None
+        for i in hit.tolist():
+            raw = texts[i].encode()
+            piece, = pieces(pa.array([texts[i]]), PLAIN_WORDS)
+            kept, at = [], 0
+            for span in spans[i]:
+                kept.append(raw[at:piece.start[span["from"]]])
+                at = piece.end[span["to"] - 1]
+            texts[i] = b"\n".join([*kept, raw[at:]]).decode()
+        text = batch.column("text") if texts is None else pa.array(texts, batch.column("text").type)
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", text)
+
+
 def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """The documents, same columns, with every benchmark passage cut out of its text.
 
     A cut runs from the first hit word to the last; a line break marks it.
     Other texts stay as they are, null ones included.
     """
-    names = documents.columns
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = batch.column("spans").to_pylist()
-            hit = np.flatnonzero([bool(x) for x in spans])
-            texts = batch.column("text").to_pylist() if len(hit) else None
-            for i in hit.tolist():
-                raw = texts[i].encode()
-                piece, = pieces(pa.array([texts[i]]), PLAIN_WORDS)
-                kept, at = [], 0
-                for span in spans[i]:
-                    kept.append(raw[at:piece.start[span["from"]]])
-                    at = piece.end[span["to"] - 1]
-                texts[i] = b"\n".join([*kept, raw[at:]]).decode()
-            text = batch.column("text") if texts is None else pa.array(texts, batch.column("text").type)
-            yield pa.RecordBatch.from_arrays(
-                [text if name == "text" else batch.column(name) for name in names], names=names)
+    def change(docs: DataFrame) -> DataFrame:
+        found = find_benchmark_passages(docs, benchmark, size)
+        return found.mapInArrow(_cut, found.schema)
 
-    return find_benchmark_passages(documents, benchmark, size).mapInArrow(cut, documents.schema)
+    return keeping_columns(documents, ["text"], change)

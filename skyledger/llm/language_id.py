@@ -6,8 +6,8 @@ family against the rest picks the family; within a family one for each pair
 of languages votes. All are linear, so a whole text is scored by summing the
 weights of its trigrams, piece by piece, at any length.
 
-The classifiers are fitted on a bounded sample of labelled texts, about
-``SAMPLE_TEXTS`` of each language, chosen by a hash of the text.
+The classifiers are fitted on a bounded sample of labelled texts, up to
+``SAMPLE_TEXTS`` different ones of each language, chosen by a hash of the text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.words import LOWER_WORDS, text_buffers
@@ -28,15 +28,16 @@ FAMILIES = {"germanic": ["en", "de", "nl", "da", "sv", "no"], "romance": ["fr",
             "slavic": ["ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr"]}
 
 FEATURES = 1 << 12
-SAMPLE_TEXTS = 400
+SAMPLE_TEXTS = 700
 
 #: Bytes of text scored together.
 PIECE_BYTES = 1 << 20
 
 UNDETERMINED = "und"
 
-#: Texts needed to tell which scores are too low.
-LEAST_TEXTS = 100
+#: A text is in none of the languages if its score is hardly above 0.25, which machines without an opinion give.
+#: Texts of fewer characters than ``SHORT_TEXT`` say too little to be judged so.
+LEAST_SCORE, SHORT_TEXT = 0.3, 50
 
 
 @dataclass
@@ -81,7 +82,7 @@ def trigram_sums(texts: pa.Array, weights: np.ndarray | None = None) -> np.ndarr
     return total / np.maximum(np.diff(offsets) - 2, 1)[:, None]
 
 
-def _fit(x: np.ndarray, positive: np.ndarray, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
+def _fit(x: np.ndarray, positive: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> np.ndarray:
     """A linear support vector machine (squared hinge loss, both classes weighing the same), bias last."""
     y = np.where(positive, 1, -1).astype(x.dtype)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(x.dtype)
@@ -98,15 +99,36 @@ def _fit(x: np.ndarray, positive: np.ndarray, steps: int = 150, penalty: float =
     return w
 
 
+def _weights(x: np.ndarray, lang: np.ndarray, family_of: np.ndarray, duels: list[tuple[int, int]]) -> np.ndarray:
+    """A column of weights for each family and each duel, fitted on the trigram shares of labelled texts."""
+    scale = (1 / np.sqrt(x.mean(0) + 1e-5)).astype(np.float32)  # rare trigrams tell languages apart as well as frequent ones
+    x = np.c_[x * scale, np.ones(len(x), np.float32)]
+    weights = [_fit(x, family_of[lang] == f) for f in range(family_of.max() + 1)]
+    for a, b in duels:
+        own = (lang == a) | (lang == b)
+        weights.append(_fit(x[own], lang[own] == a))
+    return np.array(weights, np.float64).T * np.r_[scale, 1][:, None]
+
+
 def train(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Machines:
-    """Fit the machines on (text, lang) rows; rows without either, or without a letter, are left out."""
-    usable = labelled.select("text", "lang").where(r"lang is not null and text rlike '\\p{L}'")
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not counts:
+    """Fit the machines on (text, lang) rows; rows without either, or without a letter, are left out.
+
+    Each language gives up to ``sample`` different texts, those with the
+    smallest hashes, however many copies or other languages there are. One
+    task fits all machines on this bounded sample.
+    """
+    usable = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where(
+        r"lang is not null and text rlike '\\p{L}'")
+    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("hash"))
+    last = {r.lang: r.last for r in usable.select("lang", "hash").distinct().withColumn("place", place).where(
+        F.col("place") <= sample).groupBy("lang").agg(F.max("hash").alias("last")).collect()}
+    if not last:
         return Machines([], np.zeros(0, np.int64), np.zeros((FEATURES + 1, 0)), [])
-    languages = sorted(counts)
-    share = F.create_map(*[F.lit(v) for lang in languages for v in (lang, min(1.0, sample / counts[lang]))])
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    languages = sorted(last)
+    names = {member: family for family, members in FAMILIES.items() for member in members}
+    families = [names.get(code, code) for code in languages]
+    family_of = np.unique(families, return_inverse=True)[1]
+    duels = [(a, b) for a, b in combinations(range(len(languages)), 2) if family_of[a] == family_of[b]]
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,21 +136,16 @@ def train(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Machines:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), pa.array([row.tobytes() for row in shares], pa.binary())], names=["lang", "x"])
 
-    rows = chosen.mapInArrow(features, "lang string, x binary").limit(2 * sample * len(languages)).toArrow()
-    rows = rows.sort_by([("lang", "ascending"), ("x", "ascending")])
-    x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float32).reshape(-1, FEATURES)
-    lang = np.searchsorted(languages, rows.column("lang").to_pylist())
-    scale = 1 / np.sqrt(x.mean(0) + 1e-5)  # rare trigrams tell languages apart as well as frequent ones
-    x = np.c_[x * scale, np.ones(len(x), np.float32)]
-    names = {member: family for family, members in FAMILIES.items() for member in members}
-    families = [names.get(code, code) for code in languages]
-    family_of = np.unique(families, return_inverse=True)[1]
-    duels = [(a, b) for a, b in combinations(range(len(languages)), 2) if family_of[a] == family_of[b]]
-    weights = [_fit(x, family_of[lang] == f) for f in range(family_of.max() + 1)]
-    for a, b in duels:
-        own = (lang == a) | (lang == b)
-        weights.append(_fit(x[own], lang[own] == a))
-    return Machines(languages, family_of, np.array(weights, np.float64).T * np.r_[scale, 1][:, None], duels)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("lang", "ascending"), ("x", "ascending")])
+        x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float32).reshape(-1, FEATURES)
+        lang = np.searchsorted(languages, rows.column("lang").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([_weights(x, lang, family_of, duels).tobytes()], pa.binary())], names=["w"])
+
+    upto = F.create_map(*[F.lit(v) for pair in last.items() for v in pair])
+    chosen = usable.where(F.col("hash") <= upto[F.col("lang")]).select("text", "lang").distinct()
+    weights = chosen.mapInArrow(features, "lang string, x binary").repartition(1).mapInArrow(fit, "w binary").first()["w"]
+    return Machines(languages, family_of, np.frombuffer(weights).reshape(FEATURES + 1, -1), duels)
 
 
 def _decide(machines: Machines, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,15 +187,3 @@ def predict_language(documents: DataFrame, machines: Machines) -> DataFrame:
     return documents.mapInArrow(predict, schema).withColumns({
         "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNDETERMINED),
         "score": F.when(letters, F.col("score")).otherwise(0.0)})
-
-
-def least_score(labelled: DataFrame, machines: Machines) -> float:
-    """Half the score that 99.9 % of the texts reach in each labelled language, in the language that scores lowest.
-
-    The texts should be others than those the machines learned from. With fewer than
-    ``LEAST_TEXTS`` of them it is 0, as a few scores don't show how low good texts reach.
-    """
-    texts = labelled.select("text", "lang").where(r"lang is not null and text rlike '\\p{L}'")
-    found = predict_language(texts, machines).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("score", F.lit(0.001)).alias("low")).collect()
-    return min(r.low for r in found) / 2 if sum(r.n for r in found) >= LEAST_TEXTS else 0.0
