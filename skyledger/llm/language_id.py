@@ -119,9 +119,11 @@ def train(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Machines:
     """
     usable = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where(
         r"lang is not null and text rlike '\\p{L}'")
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("hash"))
-    last = {r.lang: r.last for r in usable.select("lang", "hash").distinct().withColumn("place", place).where(
-        F.col("place") <= sample).groupBy("lang").agg(F.max("hash").alias("last")).collect()}
+    smallest = usable.select("lang", "hash").distinct()
+    for group in (["lang", F.pmod("hash", F.lit(256))], ["lang"]):  # a language may hold most texts, so in two steps
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        smallest = smallest.withColumn("place", place).where(F.col("place") <= sample)
+    last = {r.lang: r.last for r in smallest.groupBy("lang").agg(F.max("hash").alias("last")).collect()}
     if not last:
         return Machines([], np.zeros(0, np.int64), np.zeros((FEATURES + 1, 0)), [])
     languages = sorted(last)

@@ -26,7 +26,8 @@ from skyledger.plans import ledger as L
 from skyledger.schema import RAW_COLUMNS, STACKED_ID_COLUMNS, STACKED_ID_SCHEMA
 from skyledger.session import new_work_dir, staged, tune_session
 from skyledger.sources import sinks
-from skyledger.sources.tables import read_table, read_target_files, table_path
+from skyledger.sources.drop_files import read_target_files
+from skyledger.sources.tables import read_table, table_path
 from skyledger.streaming import ingest
 
 NIGHT = 60340
@@ -516,16 +517,14 @@ def crowded_cells_topk(spark, root):
 # Streaming
 # ---------------------------------------------------------------------------
 
-def _ingest(spark, root, max_files: int | None = None) -> ingest.IngestPaths:
+def _ingest(spark, root, night: int = NIGHT) -> ingest.IngestPaths:
     paths = ingest.IngestPaths(new_work_dir(spark, "ingest"))
-    ingest.run_ingest(spark, root, paths, glob="target_request*.parquet", max_files_per_trigger=max_files)
+    ingest.run_ingest(spark, root, paths, night, glob="target_request*.parquet")
     return paths
 
 
 def ingest_stream(spark, root, night: int = NIGHT):
-    paths = _ingest(spark, root)
-    ingest.write_ledger(spark, paths, night)
-    return ingest.ledger_from_deltas(spark, paths, night)
+    return ingest.stored_ledger(spark, _ingest(spark, root, night))
 
 
 def stream_quarantine(spark, root):

@@ -1,27 +1,13 @@
-"""Reading tables and dropped target files.
-
-Stored tables are Parquet folders (or single Parquet files). Dropped target
-files are CSV or Parquet. CSV is read with every column as a string and then
-bound to the target schema by the names in each file's own header, so reordered
-columns work and a value that cannot be cast is detected, never silently shifted.
-"""
+"""Reading stored tables (Parquet folders, single Parquet files, JDBC) and single target files."""
 
 from __future__ import annotations
 
-import csv
 import os
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from skyledger.operators.quality import ValidationError, cast_failures, conform_schema
-from skyledger.schema import RAW_SCHEMA, TARGET_COLUMNS
 
 
 def table_path(root: str, name: str) -> str:
@@ -79,126 +65,3 @@ def read_targets(spark: SparkSession, path: str | DataFrame, cast: bool = False)
         if bad:
             raise ValidationError(f"Invalid values: {bad} values cannot be cast to the target schema")
     return conform_schema(df, cast=cast)
-
-
-def _with_delivery(df: DataFrame, by_name: bool = False) -> DataFrame:
-    """Keep delivery columns carried by the file; otherwise take them from the file's metadata.
-
-    With ``by_name`` a file's own ones are ignored, and ``source_file`` is its bare name.
-    """
-    out = df
-    if by_name:
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return df.select("*", F.col("_metadata.file_path").alias("_file"), name.alias("_name")).drop(
-            "source_file", "received_at").withColumn("received_at", F.lit(None).cast("timestamp")).withColumnRenamed(
-            "_name", "source_file")
-    if "source_file" not in df.columns:
-        out = out.withColumn("source_file", F.col("_metadata.file_path"))
-    if "received_at" not in df.columns:
-        out = out.withColumn("received_at", F.col("_metadata.file_modification_time"))
-    return out.withColumn("_file", F.col("_metadata.file_path"))
-
-
-@dataclass
-class TargetFiles:
-    """Drop files that were read: ``rows`` of the sound ones, and (file, reason) of those ``rejected``."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
-
-def _csv_columns(spark: SparkSession, path: str) -> list[str]:
-    """The column names in a CSV file's first line that isn't blank; only the file's start is read."""
-    jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(path)
-    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        line = reader.readLine()
-        while line is not None and not line.strip():
-            line = reader.readLine()
-    finally:
-        reader.close()
-    return next(csv.reader([line.lstrip("\ufeff")])) if line else []
-
-
-def _file_schema(spark: SparkSession, path: str) -> StructType | str:
-    """One file's own columns, or why it has none."""
-    try:
-        if path.endswith(".csv"):
-            return StructType([StructField(name, StringType()) for name in _csv_columns(spark, path)])
-        return spark.read.parquet(path).schema
-    except (PySparkException, Py4JJavaError) as error:
-        return f"Unreadable file: {str(error).splitlines()[0][:200]}"
-
-
-def scan_target_files(spark: SparkSession, paths: str | list[str], deliveries: DataFrame | None = None) -> TargetFiles:
-    """Read all CSV and Parquet target files under the given folders or files, each by its own columns.
-
-    Files with the same columns in the same order share a scan, and scans are
-    joined by column name after casting, so neither the order of columns nor
-    the format of one file affects another. A file that cannot be opened, lacks
-    or repeats a column, or has a value that cannot be cast is rejected whole.
-    Quoted CSV text may hold commas, doubled quotes and line breaks.
-    ``deliveries`` (name, received_at) says when each file came, for files that don't carry it.
-    """
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.{csv,parquet}").load(paths))
-    files = sorted(listed.inputFiles())  # encoded as URIs, like the _metadata column
-    with ThreadPoolExecutor(8) as pool:
-        schemas = list(pool.map(lambda f: _file_schema(spark, unquote(f)), files))
-    alike: dict[tuple[bool, str], list[int]] = {}
-    rejected: list[tuple[str, str]] = []
-    for i, schema in enumerate(schemas):
-        if isinstance(schema, str):
-            rejected.append((files[i], schema))
-        else:
-            alike.setdefault((files[i].endswith(".csv"), schema.json()), []).append(i)
-    rows = spark.createDataFrame([], StructType([*RAW_SCHEMA, StructField("_file", StringType()),
-                                                 StructField("_bad", BooleanType())]))
-    for (is_csv, _), members in alike.items():
-        schema, own = schemas[members[0]], [files[i] for i in members]
-        missing = [c for c in TARGET_COLUMNS if c not in schema.names]
-        repeated = sorted({c for c in schema.names if schema.names.count(c) > 1})
-        if missing or repeated:
-            problem = f"lacks columns {missing}" if missing else f"repeats columns {repeated}"
-            rejected += [(f, f"Invalid schema: {problem}") for f in own]
-            continue
-        reader = spark.read.schema(schema)
-        found = [unquote(f) for f in own]
-        if is_csv:
-            df = reader.options(header=True, multiLine=True, escape='"').csv(found)
-        else:
-            df = reader.parquet(*found)
-        df = _with_delivery(df, deliveries is not None)
-        try:
-            part = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields],
-                             "_file", (cast_failures(df) > 0).alias("_bad"))
-        except AnalysisException:  # such as an array where a number belongs
-            rejected += [(f, "Invalid schema: a column's type cannot be cast") for f in own]
-            continue
-        rows = rows.unionByName(part)
-    bad = rows.filter("_bad").select(F.col("_file").alias("file")).distinct()
-    good = rows.join(bad, F.col("_file") == F.col("file"), "left_anti")
-    if deliveries is not None:
-        good = good.drop("received_at").join(
-            deliveries.select(F.col("name").alias("source_file"), "received_at"), "source_file", "left")
-    return TargetFiles(
-        rows=good.select(*RAW_SCHEMA.fieldNames()),
-        rejected=spark.createDataFrame(rejected, "file string, reason string").unionByName(
-            bad.withColumn("reason", F.lit("Invalid values: some cannot be cast to the target schema"))))
-
-
-def read_target_files(spark: SparkSession, paths: str | list[str],
-                      ignore_invalid: bool = False) -> DataFrame:
-    """Rows of all target files under the given folders or files, in the 38-column raw schema.
-
-    Invalid files are left out whole when ``ignore_invalid`` is set, and fail
-    the read otherwise; ``scan_target_files`` also tells which and why.
-    """
-    files = scan_target_files(spark, paths)
-    if not ignore_invalid:
-        first = files.rejected.first()
-        if first:
-            raise ValidationError(f"{first['reason']} ({first['file']})")
-    return files.rows

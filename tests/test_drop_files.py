@@ -6,7 +6,7 @@ import pytest
 
 from rows import frame, row
 from skyledger.operators.quality import ValidationError
-from skyledger.sources.tables import read_target_files, scan_target_files
+from skyledger.sources.drop_files import read_target_files, scan_target_files
 from skyledger.streaming import ingest
 
 
@@ -41,7 +41,7 @@ EXPECTED = [(1, 10.0, 20.0), (2, 30.0, 40.0), (3, 50.0, 60.0)]
 def test_columns_are_bound_by_each_files_header(spark, drop):
     files = scan_target_files(spark, drop)
     assert sorted(tuple(r) for r in files.rows.select("request_id", "ra", "dec").collect()) == EXPECTED
-    reasons = {r["file"].split("drop%20files/")[1].split("/")[0]: r["reason"] for r in files.rejected.collect()}
+    reasons = {r["file"].split("drop files/")[1].split("/")[0]: r["reason"] for r in files.rejected.collect()}
     assert set(reasons) == {"bad_value.csv", "repeated.csv", "no_dec", "corrupt.parquet", "empty.csv"}
     assert reasons["bad_value.csv"].startswith("Invalid values") and "['dec']" in reasons["no_dec"]
     assert "repeats" in reasons["repeated.csv"] and reasons["corrupt.parquet"].startswith("Unreadable")
@@ -51,8 +51,8 @@ def test_columns_are_bound_by_each_files_header(spark, drop):
 
 def test_stream_leaves_out_bad_files_and_records_them(spark, drop, work):
     paths = ingest.IngestPaths(os.path.join(work, "ingest"))
-    ingest.run_ingest(spark, drop, paths)
-    ledger = ingest.ledger_from_deltas(spark, paths, 60340)
+    ingest.run_ingest(spark, drop, paths, 60340)
+    ledger = ingest.stored_ledger(spark, paths)
     assert sorted(tuple(r) for r in ledger.select("request_id", "ra", "dec").collect()) == EXPECTED
     assert spark.read.parquet(paths.rejected_files).count() == 4  # the stream passes over the empty file
 
