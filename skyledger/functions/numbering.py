@@ -1,11 +1,9 @@
 """Distributed numbering and per-group top-k without a single-partition window.
 
-Dense ids (new catalogue entries, persistent ids, positions) are assigned in
-buckets: rows are hashed (or ranged) into buckets, each bucket is counted, the
-small table of bucket counts is turned into running offsets, and rows are
-numbered within their bucket. Every step is a partitioned operation, so the
-work spreads over the cluster, and the numbers do not depend on how the input
-happened to be partitioned.
+Dense ids (new catalogue entries, persistent ids, positions) follow the order
+of their rows. Spark samples the rows for range bounds and deals them into
+sorted partitions of similar size, whatever the keys' spread; a row's number is
+its place in its partition plus the rows of all partitions before.
 """
 
 from __future__ import annotations
@@ -13,39 +11,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import staged
 
-def _bucket_offsets(df: DataFrame, bucket: str, group_cols: list[str]) -> DataFrame:
-    counts = df.groupBy(*group_cols, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    # The bucket table has one row per (group, bucket); running sums are over that table only.
-    w = Window.partitionBy(*group_cols).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(*group_cols, bucket, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+#: ``monotonically_increasing_id`` holds the partition above this bit and the row's place in it below.
+_PLACE_BITS = 33
 
 
-def dense_numbers(df: DataFrame, order_cols: list[Column | str], start: Column | int,
-                  name: str, buckets: int = 64, bucket_col: Column | None = None,
-                  group_cols: list[str] | None = None) -> DataFrame:
-    """Add ``name`` = start, start+1, ... one per row (restarting in each group of ``group_cols``).
+def dense_numbers(df: DataFrame, order_cols: list[Column | str], start: int, name: str) -> DataFrame:
+    """Add ``name`` = start, start+1, ... one per row, in the order of ``order_cols``.
 
-    When ``bucket_col`` is None rows are spread over ``buckets`` hash buckets
-    of the order columns and the numbering order is open. With a bucket column
-    that is monotone in the order (rows of a smaller bucket sort first), the
-    numbers follow ``order_cols``. A large group is spread over its buckets,
-    so it is not numbered in one task.
+    The rows are written to the shared checkpoint folder before they are
+    sampled and once more when they have their places, so that the numbers
+    stay the same whatever is computed again later. The driver sees one count
+    per partition.
     """
-    group_cols = group_cols or []
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    if bucket_col is None:
-        bucket_col = F.pmod(F.xxhash64(*order), F.lit(buckets))
-    b = df.withColumn("_bucket", bucket_col)
-    offsets = _bucket_offsets(b, "_bucket", group_cols)
-    w = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
-    start_col = start if isinstance(start, Column) else F.lit(start).cast("long")
-    out = (
-        b.join(offsets, [*group_cols, "_bucket"])
-        .withColumn(name, start_col + F.col("_offset") + F.row_number().over(w) - 1)
-        .drop("_bucket", "_offset")
-    )
-    return out
+    placed = staged(staged(df).repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", _PLACE_BITS)
+    sizes = sorted((r["part"], r["count"]) for r in placed.groupBy(part.alias("part")).count().collect())
+    first, starts = start, []
+    for number, size in sizes:
+        starts.append((number, first))
+        first += size
+    offsets = df.sparkSession.createDataFrame(starts, "_part long, _first long")
+    place = F.col("_at").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return placed.join(F.broadcast(offsets), part == F.col("_part")).withColumn(
+        name, F.col("_first") + place).drop("_at", "_part", "_first")
+
+
+def numbers_in_groups(df: DataFrame, group: str, key: str, name: str, width: int = 1 << 16) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group in the order of a whole-number key.
+
+    A large group is numbered in key ranges of ``width``, so it is not sorted in one task.
+    """
+    ranged = df.withColumn("_range", F.floor(F.col(key) / F.lit(width)).cast("long"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        group, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(group, "_range").orderBy(key)
+    return ranged.join(offsets, [group, "_range"]).withColumn(
+        name, F.col("_offset") + F.row_number().over(inside)).drop("_range", "_offset")
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column],
@@ -68,10 +74,3 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Colum
         .withColumn(rank_name, F.row_number().over(w2))
         .filter(F.col(rank_name) <= k)
     )
-
-
-def range_bucket(c: Column | str, width: int = 1 << 20) -> Column:
-    """A bucket that grows with a numeric key, for numbering rows in key order."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.floor(col / F.lit(width)).cast("long")
-

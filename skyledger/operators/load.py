@@ -146,21 +146,16 @@ def late_arrivals(raw: DataFrame, bucket_micros: int = 86400 * 1000000) -> DataF
     )
 
 
-def order_targets(df: DataFrame, id_block: int = 1 << 20) -> DataFrame:
+def order_targets(df: DataFrame) -> DataFrame:
     """Rows with a request_id in load order, with their 1-based ``position``.
 
     Order: added_on ascending with nulls first, then request_id, received_at
-    and source_file. Positions are assigned in blocks of (added_on, id range)
-    that follow that order, so no single task sees the whole table.
+    and source_file.
     """
     from skyledger.functions.numbering import dense_numbers
 
     rows = df.filter(F.col("request_id").isNotNull()).select(
         "request_id", "added_on", "received_at", "source_file")
-    bucket = F.struct(
-        F.unix_date(F.col("added_on")).alias("day"),
-        F.floor(F.col("request_id") / id_block).cast("long").alias("block"),
-    )
     order = [F.col("added_on").asc_nulls_first(), F.col("request_id"),
              F.col("received_at"), F.col("source_file")]
-    return dense_numbers(rows, order, 1, "position", bucket_col=bucket)
+    return dense_numbers(rows, order, 1, "position")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import sky
-from skyledger.functions.numbering import dense_numbers, range_bucket
+from skyledger.functions.numbering import dense_numbers
 
 GAIA_SURVEY = "gaia_dr3_source"
 TWOMASS_SURVEY = "twomass_psc"
@@ -227,9 +227,7 @@ def allocate_catalog_ids(unmatched: DataFrame, catalog: DataFrame, run: int = 10
         reused = todo.join(reuse.select("request_id", "catalogid"), "request_id")
         todo = todo.join(reuse.select("request_id"), "request_id", "left_anti")
     m = next_free_id(catalog, run)
-    # Ids follow request_id order; buckets are request_id ranges numbered in parallel.
-    fresh = dense_numbers(todo, ["request_id"], F.lit(m + 1).cast("long"), "catalogid",
-                          bucket_col=range_bucket("request_id"))
+    fresh = dense_numbers(todo, ["request_id"], m + 1, "catalogid")
     # The range check runs inside the job instead of counting the targets first.
     fresh = fresh.withColumn("catalogid", F.when(
         F.col("catalogid") > F.lit(hi),

@@ -248,11 +248,10 @@ def split_targets(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_prov.select(*IDENTITY_COLUMNS), with_prov.select(*METADATA_COLUMNS)
 
 
-def complete_columns(df: DataFrame, today: dt.date, nights: tuple[int, int] = (0, 10),
-                     buckets: int = 64) -> DataFrame:
+def complete_columns(df: DataFrame, today: dt.date, nights: tuple[int, int] = (0, 10)) -> DataFrame:
     """Widen a partial target list to the full schema with default values.
 
-    Absent columns get: request_id 0..n-1 (dense, order open), fiber APOGEE,
+    Absent columns get: request_id 0..n-1 (dense), fiber APOGEE,
     mode bright, can_offset and observed false, one exposure, priority 5,
     active, nights from today's MJD + nights[0] to + nights[1], added today,
     everything else null. Positions are required.
@@ -278,7 +277,7 @@ def complete_columns(df: DataFrame, today: dt.date, nights: tuple[int, int] = (0
     out = df
     if "request_id" not in df.columns:
         order = [F.col(c) for c in df.columns]
-        out = dense_numbers(out, order, 0, "request_id", buckets=buckets)
+        out = dense_numbers(out, order, 0, "request_id")
     for name, typ in TARGET_FIELDS:
         if name not in out.columns:
             out = out.withColumn(name, fill.get(name, F.lit(None)).cast(typ))

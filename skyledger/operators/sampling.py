@@ -67,8 +67,7 @@ def blend_surveys(parts: list[tuple[str, DataFrame, int]], seed: int = 42) -> Da
     return out.select(*[F.col(c).cast(t).alias(c) for c, t in BLEND_COLUMNS])
 
 
-def blind_ids(targets: DataFrame, keep_fraction: float = 0.2, seed: int = 42,
-              buckets: int = 64) -> DataFrame:
+def blind_ids(targets: DataFrame, keep_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Hide catalogid and sky_id on most rows, shuffle, and renumber request_id 1..n.
 
     A row keeps both ids with probability ``keep_fraction`` (a seeded hash of
@@ -82,5 +81,5 @@ def blind_ids(targets: DataFrame, keep_fraction: float = 0.2, seed: int = 42,
     shuffle_key = F.xxhash64(F.lit(seed + 1), F.col("request_id"))
     cols = targets.columns
     numbered = dense_numbers(hidden.withColumn("_s", shuffle_key), [F.col("_s"), F.col("request_id")],
-                             1, "_new_id", buckets=buckets)
+                             1, "_new_id")
     return numbered.withColumn("request_id", F.col("_new_id")).select(*cols)

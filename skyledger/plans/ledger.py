@@ -11,11 +11,12 @@ a rerun after a crash finish the work without duplicating rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,8 @@ from skyledger.session import staged
 from skyledger.sources import sinks
 from skyledger.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PLAN = "ledger-b2"
 CURRENT_VERSION = 31
 NEW_ENTRY_RUN = 10
@@ -130,17 +133,20 @@ TARGET_LINK_SCHEMA = T.StructType([
 # Loading
 # ---------------------------------------------------------------------------
 
-def prepare_load(raw: DataFrame) -> DataFrame:
-    """Latest cleaned row of each request_id with ``reasons`` it is quarantined (empty: it loads)."""
-    cleaned = quality.drop_invalid(raw.select(*RAW_COLUMNS))
+def prepare_load(raw: DataFrame, removed: Observation | None = None) -> DataFrame:
+    """Latest cleaned row of each request_id with ``reasons`` it is quarantined (empty: it loads).
+
+    ``removed`` observes how many rows the cleaning drops (``n_removed``).
+    """
+    cleaned = quality.drop_invalid(raw.select(*RAW_COLUMNS), removed)
     latest = load.dedup_latest(cleaned)
     return latest.withColumn("reasons", quality.load_rejections())
 
 
-def loaded_targets(latest: DataFrame, night: int) -> DataFrame:
-    """The loaded targets (36 columns) from ``prepare_load`` output."""
+def loaded_targets(latest: DataFrame, night: int, extra: list[str] = ()) -> DataFrame:
+    """The loaded targets (36 columns and ``extra`` ones) from ``prepare_load`` output."""
     ok = latest.filter(F.size("reasons") == 0)
-    return quality.loaded_defaults(ok, night).select(*TARGET_COLUMNS)
+    return quality.loaded_defaults(ok, night).select(*TARGET_COLUMNS, *extra)
 
 
 def load_targets(raw: DataFrame, night: int) -> DataFrame:
@@ -150,8 +156,12 @@ def load_targets(raw: DataFrame, night: int) -> DataFrame:
 
 @dataclass
 class LoadReport:
+    """What a load did. ``n_removed`` rows lacked a position, mode or known fiber; ``batch`` holds the loaded
+    targets with the ``source_file`` each came from."""
+
     n_new: int
     n_quarantined: int
+    n_removed: int
     drift: DataFrame
     batch: DataFrame
 
@@ -162,27 +172,35 @@ class IntegrityError(RuntimeError):
 
 def run_load(spark: SparkSession, raw: DataFrame, ledger: Ledger, night: int, now: dt.datetime,
              update_existing: bool = True, check_limits: bool = False,
-             sources: Sources | None = None, plan: str = DEFAULT_PLAN) -> LoadReport:
+             sources: Sources | None = None, plan: str = DEFAULT_PLAN,
+             field_radii: dict[str, float] | None = None) -> LoadReport:
     """Load a batch into the ledger: quarantine, identity append, metadata upsert, checks.
 
     The prepared batch is written once to a stage folder and every table is
-    derived from that copy. Reloading the same input adds no rows.
+    derived from that copy. Reloading the same input adds no rows. With
+    ``field_radii`` (degrees per site) the brightness checks, which place
+    targets in fields, fail the load if one lies outside its field.
     """
     stamp = F.timestamp_micros(F.lit(int(now.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)))
     stage = ledger.stage(f"load-{now.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
-    prepare_load(raw).write.mode("overwrite").parquet(stage)
+    removed = Observation()
+    prepare_load(raw, removed).write.mode("overwrite").parquet(stage)
+    n_removed = removed.get.get("n_removed", 0)
+    log.info("removed %d rows without a position, mode or known fiber", n_removed)
     latest = spark.read.parquet(stage)
     bad = latest.filter(F.size("reasons") > 0).select(*RAW_COLUMNS, "reasons")
     n_quarantined = sinks.append_new(spark, bad, ledger.quarantine,
                                      ["request_id", "received_at", "source_file"])
-    batch = loaded_targets(latest, night)
+    loaded = loaded_targets(latest, night, ["source_file"])
     if check_limits:
         if sources is None:
             raise ValueError("brightness checks need the sources")
         labels = screening.mode_labels(sources.design_modes)
-        flagged = flag_targets(batch, sources, plan, labels)
+        placed = with_nearest_field(loaded.drop("source_file"), sources, plan, field_radii)
+        flagged = flag_targets(placed, sources, plan, labels)
         kept = screening.enforce_limits(flagged, labels).filter("kept").select("request_id")
-        batch = batch.join(kept, "request_id", "left_semi")
+        loaded = loaded.join(kept, "request_id", "left_semi")
+    batch = loaded.select(*TARGET_COLUMNS)
     stored_identity = sinks.read_or_empty(spark, ledger.identity, STORED_IDENTITY_SCHEMA)
     drift = load.identity_drift(batch, stored_identity)
     new = load.new_targets(batch.select(*IDENTITY_COLUMNS), stored_identity, stamp)
@@ -195,7 +213,7 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: Ledger, night: int, no
     violations = load.integrity_violations(identity_now, identity_now, meta_now)
     if violations.limit(1).count():
         raise IntegrityError("ledger key check failed")
-    return LoadReport(n_new=n_new, n_quarantined=n_quarantined, drift=drift, batch=batch)
+    return LoadReport(n_new=n_new, n_quarantined=n_quarantined, n_removed=n_removed, drift=drift, batch=loaded)
 
 
 def ledger_targets(spark: SparkSession, ledger: Ledger) -> DataFrame:
@@ -232,16 +250,18 @@ class CrossmatchReport:
 def run_crossmatch(spark: SparkSession, ledger: Ledger, sources: Sources, plan: str = DEFAULT_PLAN,
                    dry_run: bool = False, overwrite: bool = False, keep_temp: bool = False,
                    version: int = CURRENT_VERSION, radius_arcsec: float = 1.0,
-                   run: int = NEW_ENTRY_RUN) -> CrossmatchReport:
+                   run: int = NEW_ENTRY_RUN, targets: DataFrame | None = None) -> CrossmatchReport:
     """Give every pending ledger target one best link, adding catalogue entries where needed.
 
+    The targets are those of the ledger's identity table unless given.
+
     Order of writes: staged assignments, then new catalogue entries (with the
     request they were made for), then links. A rerun reuses entries already
     made for a request, so a stop between writes leaves no duplicates. A dry
     run counts what it would add and writes nothing, unless ``keep_temp`` asks
     for the staged output.
     """
-    targets = spark.read.parquet(ledger.identity)
+    targets = spark.read.parquet(ledger.identity) if targets is None else targets
     links = sinks.read_or_empty(spark, ledger.target_links, TARGET_LINK_SCHEMA).withColumnRenamed(
         "target_id", "request_id")
     pending = match.pending_targets(targets, links, version)
@@ -293,9 +313,19 @@ def crossmatch(targets: DataFrame, sources: Sources, version: int = CURRENT_VERS
 # Fields, flags and the nightly export
 # ---------------------------------------------------------------------------
 
-def with_nearest_field(targets: DataFrame, sources: Sources, plan: str = DEFAULT_PLAN) -> DataFrame:
+def with_nearest_field(targets: DataFrame, sources: Sources, plan: str = DEFAULT_PLAN,
+                       field_radii: dict[str, float] | None = None) -> DataFrame:
+    """Targets with the nearest field of the plan.
+
+    With ``field_radii`` (degrees per site) a target further from its field's
+    centre than its site allows fails the job.
+    """
     plan_f, n = fields.plan_fields_checked(sources.sky_fields, sources.versions, plan)
-    return fields.nearest_field(targets, plan_f, n_fields=n)
+    placed = fields.nearest_field(targets, plan_f, n_fields=n)
+    if field_radii is not None:
+        placed = staged(placed)
+        fields.check_field_radius(fields.field_radius_report(placed, field_radii))
+    return placed
 
 
 def flag_targets(targets: DataFrame, sources: Sources, plan: str, labels: list[str],
@@ -308,7 +338,7 @@ def flag_targets(targets: DataFrame, sources: Sources, plan: str, labels: list[s
 
 def observable_targets(targets: DataFrame, assignments: DataFrame, sources: Sources, site: str,
                        night: int, plan: str = DEFAULT_PLAN, labels: list[str] | None = None,
-                       extra: list[str] | None = None) -> DataFrame:
+                       extra: list[str] | None = None, field_radii: dict[str, float] | None = None) -> DataFrame:
     """The site's nightly list: active targets with exposures still to take, flagged per mode.
 
     Targets take their catalogid from ``assignments``. Failing brightness
@@ -318,7 +348,7 @@ def observable_targets(targets: DataFrame, assignments: DataFrame, sources: Sour
     labels = labels if labels is not None else screening.mode_labels(sources.design_modes)
     active = exposures.filter_active(targets, night).drop("catalogid").join(
         assignments.select("request_id", "catalogid"), "request_id")
-    placed = fields.filter_site(with_nearest_field(active, sources, plan), site)
+    placed = fields.filter_site(with_nearest_field(active, sources, plan, field_radii), site)
     pairs = exposures.exposure_pairs(sources.assignments, sources.configurations, site)
     with_hist = exposures.with_history(placed, pairs)
     n_done = exposures.done_after(F.col("pairs"), F.col("observe_from_mjd"))
@@ -329,10 +359,14 @@ def observable_targets(targets: DataFrame, assignments: DataFrame, sources: Sour
 
 
 def run_export(spark: SparkSession, targets: DataFrame, assignments: DataFrame, sources: Sources,
-               site: str, night: int, day: dt.date, root: str, plan: str = DEFAULT_PLAN) -> str:
-    """Write the site's list for a day (partitioned by site and date), ordered by request_id."""
+               site: str, night: int, day: dt.date, root: str, plan: str = DEFAULT_PLAN,
+               field_radii: dict[str, float] | None = None) -> str:
+    """Write the site's list for a day (partitioned by site and date), ordered by request_id.
+
+    ``field_radii`` is as for ``with_nearest_field``.
+    """
     labels = screening.mode_labels(sources.design_modes)
-    out = observable_targets(targets, assignments, sources, site, night, plan, labels).drop("n_done")
+    out = observable_targets(targets, assignments, sources, site, night, plan, labels, field_radii=field_radii).drop("n_done")
     # Staged once: the range partitioning of the write samples its input in a pass of its own.
     return sinks.publish_targets(staged(out), root, fields.normalise_site(site), day)
 

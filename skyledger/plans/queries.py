@@ -23,7 +23,7 @@ from skyledger.operators import (
 )
 from skyledger.plans import ids, jobs
 from skyledger.plans import ledger as L
-from skyledger.schema import RAW_COLUMNS, STACKED_ID_COLUMNS, STACKED_ID_SCHEMA
+from skyledger.schema import RAW_COLUMNS, TARGET_COLUMNS, STACKED_ID_COLUMNS, STACKED_ID_SCHEMA
 from skyledger.session import new_work_dir, staged, tune_session
 from skyledger.sources import sinks
 from skyledger.sources.drop_files import read_target_files
@@ -120,7 +120,7 @@ def load_targets(spark, root, night: int = NIGHT):
     raw = raw_requests(spark, root)
     report = L.run_load(spark, raw, work, night, NOW)
     L.run_load(spark, raw, work, night, NOW)
-    return report.batch
+    return report.batch.select(*TARGET_COLUMNS)
 
 
 def active_targets(spark, root, night: int = NIGHT):

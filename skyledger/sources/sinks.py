@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,19 +37,16 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> int:
-    """Append rows whose key is not yet in the table; returns the number appended.
+    """Append rows whose key is not yet in the table; returns the number appended, counted as they are written.
 
-    The new rows are staged by the write itself; repeating the call adds nothing.
+    Repeating the call adds nothing.
     """
     if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*key)
         df = df.join(existing, key, "left_anti")
-    df = df.cache()
-    n = df.count()
-    if n:
-        df.write.mode("append").parquet(path)
-    df.unpersist()
-    return n
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+    return written.get.get("n", 0)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table_root: str) -> str:
