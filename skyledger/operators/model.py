@@ -11,10 +11,8 @@ held-out rows show how well it separates true from false candidates.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +58,8 @@ def fit_and_score(candidates: DataFrame, train_fraction: float = 0.8, seed: int
     split = candidates.withColumn("_train", u < train_fraction)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3)
-    model = Pipeline(stages=[assembler, lr]).fit(split.filter("_train"))
-    scored = model.transform(split.filter(~F.col("_train")))
-    return scored.select("request_id", "catalogid", "distance", "label",
-                         vector_to_array(F.col("probability"))[1].alias("probability"))
+    model = lr.fit(assembler.transform(split.filter("_train")))
+    # Scored by an expression: the model object keeps its session, which a session with observed writes can't send to tasks.
+    margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return split.filter(~F.col("_train")).select(
+        "request_id", "catalogid", "distance", "label", (1 / (1 + F.exp(-margin))).alias("probability"))

@@ -214,5 +214,11 @@ def test_daily_refresh_resumes_without_repeating(spark, work, sf):
     n1 = first.count()
     second = jobs.daily_refresh(spark, sf, work, sources, 60340, dt.date(2024, 1, 20), glob="target_request*.parquet")
     assert second.count() == n1
-    deltas = spark.read.parquet(os.path.join(work, "ingest", "ledger_delta"))
+    deltas = spark.read.parquet(os.path.join(work, "ingest", "arrivals_delta"))
     assert deltas.select("batch").distinct().count() == 1
+    # Entries created today have a persistent id in the replica.
+    created = spark.read.parquet(L.Ledger(os.path.join(work, "ledger")).catalog_added)
+    ids = spark.read.parquet(os.path.join(work, "replica", "sky_id_stacked"))
+    held = created.join(ids, F.col("catalogid") == F.col("catalogid31"), "left_semi").count()
+    assert held == created.count() > 0
+    assert ids.count() == ids.select("sky_id").distinct().count()
