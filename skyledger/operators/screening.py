@@ -97,10 +97,19 @@ def with_mag_checks(targets: DataFrame, design_modes: DataFrame) -> DataFrame:
     )
 
 
-def check_mag_limits(targets: DataFrame, design_modes: DataFrame) -> DataFrame:
-    """One row per target and mode: (request_id, mode, passed); offsets are not considered."""
-    return with_mag_checks(targets.select("request_id", "fiber_type", *_mag_cols()), design_modes).select(
+def check_mag_limits(targets: DataFrame, design_modes: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """One row per target and mode: (request_id, mode, passed).
+
+    With planned ``offsets`` (see ``required_offsets``) a target passes in the
+    modes in which one can be applied.
+    """
+    checks = with_mag_checks(targets.select("request_id", "fiber_type", *_mag_cols()), design_modes).select(
         "request_id", F.inline("mag_checks"))
+    if offsets is None:
+        return checks
+    applied = offsets.where("flag = 0").select("request_id", "mode", F.lit(True).alias("_applied"))
+    return checks.join(applied, ["request_id", "mode"], "left").select(
+        "request_id", "mode", (F.col("passed") | F.coalesce("_applied", F.lit(False))).alias("passed"))
 
 
 def _mag_cols() -> list[str]:
@@ -251,6 +260,41 @@ def enforce_limits(flagged: DataFrame, labels: list[str]) -> DataFrame:
     )
 
 
+def with_planned_offsets(flagged: DataFrame, offsets: DataFrame, masks: DataFrame, labels: list[str],
+                         to_epoch: float = DEFAULT_OBSERVING_EPOCH) -> DataFrame:
+    """The mode flags of targets that are observed off-centre where a planned offset can be applied.
+
+    ``flagged`` comes from ``with_mode_flags``, ``offsets`` from
+    ``required_offsets``. In a mode with an applied offset the magnitude check
+    passes, and the neighbour check is made where the fiber then points: the
+    offset due east of the target. Adds ``offset_modes``, the tested modes with
+    an applied offset.
+    """
+    place = flagged.select("request_id", "fiber_type", "ra", "dec", "pmra", "pmdec", "epoch")
+    aimed = offsets.where("flag = 0").select("request_id", "mode", "offset").join(place, "request_id")
+    aimed = sky.with_moved_position(aimed, F.col("offset") / sky.ARCSEC_PER_RAD, F.lit(0.0))
+    aimed = healpix_index(propagate_epoch(aimed, to_epoch))
+    masked = masks.select("mode", F.col("instrument").alias("fiber_type"), "pixel", F.lit(False).alias("clear")).distinct()
+    found = aimed.join(masked, ["mode", "fiber_type", "pixel"], "left").groupBy("request_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("mode", F.coalesce("clear", F.lit(True))))).alias("_clear"))
+    out = flagged.join(found, "request_id", "left")
+    clear, flags, modes = {label: F.col("_clear")[label] for label in labels}, {}, []
+    for label in sorted(labels):
+        tested = tested_in(label, F.col("sky_brightness_mode"))
+        flags[f"bn_{label}_valid"] = F.coalesce(tested & clear[label], F.col(f"bn_{label}_valid"))
+        flags[f"mag_lim_{label}_valid"] = F.col(f"mag_lim_{label}_valid") | (tested & F.coalesce(clear[label].isNotNull(), F.lit(False)))
+        modes.append(F.when(tested & clear[label].isNotNull(), F.lit(label)))
+    return out.withColumns({**flags, "offset_modes": F.array_compact(F.array(*modes))}).drop("_clear")
+
+
+def screen_with_offsets(flagged: DataFrame, offsets: DataFrame, masks: DataFrame, labels: list[str]) -> DataFrame:
+    """(request_id, kept_centred, kept_offset, offset_modes): which rejections a planned offset cures."""
+    moved = with_planned_offsets(flagged, offsets, masks, labels)
+    centred = enforce_limits(flagged, labels).select("request_id", F.col("kept").alias("kept_centred"))
+    return centred.join(enforce_limits(moved, labels).select("request_id", F.col("kept").alias("kept_offset")), "request_id").join(
+        moved.select("request_id", "offset_modes"), "request_id")
+
+
 class LimitsError(ValueError):
     """A batch holds targets that fail the brightness checks of their family."""
 

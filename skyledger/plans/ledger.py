@@ -173,13 +173,14 @@ class IntegrityError(RuntimeError):
 def run_load(spark: SparkSession, raw: DataFrame, ledger: Ledger, night: int, now: dt.datetime,
              update_existing: bool = True, check_limits: bool = False,
              sources: Sources | None = None, plan: str = DEFAULT_PLAN,
-             field_radii: dict[str, float] | None = None) -> LoadReport:
+             field_radii: dict[str, float] | None = None, use_offsets: bool = False) -> LoadReport:
     """Load a batch into the ledger: quarantine, identity append, metadata upsert, checks.
 
     The prepared batch is written once to a stage folder and every table is
     derived from that copy. Reloading the same input adds no rows. With
     ``field_radii`` (degrees per site) the brightness checks, which place
-    targets in fields, fail the load if one lies outside its field.
+    targets in fields, fail the load if one lies outside its field. With
+    ``use_offsets`` they judge over-bright targets as observed off-centre.
     """
     stamp = F.timestamp_micros(F.lit(int(now.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)))
     stage = ledger.stage(f"load-{now.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
@@ -198,6 +199,9 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: Ledger, night: int, no
         labels = screening.mode_labels(sources.design_modes)
         placed = with_nearest_field(loaded.drop("source_file"), sources, plan, field_radii)
         flagged = flag_targets(placed, sources, plan, labels)
+        if use_offsets:
+            offsets = screening.required_offsets(placed, sources.design_modes)
+            flagged = screening.with_planned_offsets(flagged, offsets, sources.masks(), labels)
         kept = screening.enforce_limits(flagged, labels).filter("kept").select("request_id")
         loaded = loaded.join(kept, "request_id", "left_semi")
     batch = loaded.select(*TARGET_COLUMNS)
@@ -349,11 +353,8 @@ def observable_targets(targets: DataFrame, assignments: DataFrame, sources: Sour
     active = exposures.filter_active(targets, night).drop("catalogid").join(
         assignments.select("request_id", "catalogid"), "request_id")
     placed = fields.filter_site(with_nearest_field(active, sources, plan, field_radii), site)
-    pairs = exposures.exposure_pairs(sources.assignments, sources.configurations, site)
-    with_hist = exposures.with_history(placed, pairs)
-    n_done = exposures.done_after(F.col("pairs"), F.col("observe_from_mjd"))
-    todo = with_hist.withColumn("n_done", n_done).filter(
-        F.col("n_exposures").cast("int") > F.col("n_done")).drop("pairs")
+    counts = exposures.exposure_counts(sources.assignments, sources.configurations, site)
+    todo = exposures.with_exposures_done(placed, counts).filter(F.col("n_exposures").cast("int") > F.col("n_done"))
     flagged = screening.with_mode_flags(todo, sources.masks(), sources.design_modes, labels)
     return flagged.select(*exposures.export_columns(labels, (extra or []) + ["n_done"]))
 

@@ -322,7 +322,9 @@ def exposure_history(spark, root):
 
 
 def remaining_exposures(spark, root):
-    return exposures.remaining_exposures(_active_with_catalog(spark, root), _pairs(spark, root))
+    counts = exposures.exposure_counts(
+        read_table(spark, root, "fiber_assignment"), read_table(spark, root, "fiber_configuration"), SITE)
+    return exposures.remaining_exposures(_active_with_catalog(spark, root), counts)
 
 
 def object_exposures(spark, root):
@@ -474,6 +476,16 @@ def plan_offsets_check(spark, root):
     return screening.required_offsets(loaded(spark, root), read_table(spark, root, "design_mode"))
 
 
+def screen_with_offsets(spark, root):
+    """Which targets that fail the brightness checks pass when observed off-centre."""
+    modes = read_table(spark, root, "design_mode")
+    masks = screening.read_masks(spark, table_path(root, "bright_mask"))
+    labels = screening.mode_labels(modes)
+    targets = staged(loaded(spark, root))
+    flagged = staged(screening.with_mode_flags(targets, masks, modes, labels))
+    return screening.screen_with_offsets(flagged, screening.required_offsets(targets, modes), masks, labels)
+
+
 def duplicate_target_groups(spark, root, radius_arcsec: float = 1.0):
     return match.duplicate_groups(loaded(spark, root), radius_arcsec)
 
