@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import sky
 from skyledger.functions.numbering import dense_numbers
+from skyledger.session import staged
 
 GAIA_SURVEY = "gaia_dr3_source"
 TWOMASS_SURVEY = "twomass_psc"
@@ -255,7 +256,7 @@ def crossmatch_assignments(targets: DataFrame, catalog: DataFrame, links: DataFr
         reuse = reuse.join(targets.select("request_id"), "request_id", "left_semi")
         searched = targets.join(reuse.select("request_id"), "request_id", "left_anti")
         known = catalog.join(reuse.select("catalogid"), "catalogid", "left_anti")
-    matched = match_phases(searched, known, links, stacked, version, radius_arcsec)
+    matched = staged(match_phases(searched, known, links, stacked, version, radius_arcsec))
     unmatched = targets.join(matched.select("request_id"), "request_id", "left_anti")
     new_entries = allocate_catalog_ids(unmatched, catalog, run, version, reuse=reuse)
     phase6 = new_entries.select(

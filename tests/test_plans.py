@@ -18,7 +18,9 @@ def plan_text(df) -> str:
 def test_no_cartesian_or_python(spark, data_dir, name):
     sf = os.path.join(data_dir, "sf0.001")
     if name == "crossmatch_targets_pure":
-        df = Q._assigned(spark, sf)
+        from skyledger.operators import match
+        sources = Q._sources(spark, sf)
+        df = match.match_phases(Q.loaded(spark, sf), sources.catalog, sources.links, sources.stacked, 31, 1.0)
     elif name == "load":
         df = Q.loaded(spark, sf)
     elif name == "duplicate_target_groups_edges":
