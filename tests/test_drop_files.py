@@ -1,11 +1,16 @@
 """Drop files are bound by their own columns, and a bad one is left out without harming the others."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from rows import frame, row
+from skyledger.operators import stats
 from skyledger.operators.quality import ValidationError
+from skyledger.plans import jobs
+from skyledger.plans import ledger as L
+from skyledger.schema import RAW_COLUMNS
 from skyledger.sources.drop_files import read_target_files, scan_target_files
 from skyledger.streaming import ingest
 
@@ -69,3 +74,33 @@ def test_quoted_text_and_delivery_times(spark, work):
     assert files.rejected.count() == 0
     found, = files.rows.selectExpr("program", "source_file", "CAST(received_at AS string) AS at").collect()
     assert tuple(found) == ('one, "two"\nthree', "a +1%.csv", "2024-01-10 12:00:00")
+
+
+def test_load_counts_removed_rows_and_records_bad_files(spark, drop, work):
+    _csv(f"{drop}/no_fiber.csv", RAW_COLUMNS, dict(zip(RAW_COLUMNS, row(request_id=9, fiber_type="IFU"))) | {
+        "received_at": "2024-01-10T12:00:00Z"})
+    ledger = L.Ledger(os.path.join(work, "ledger"))
+    now = dt.datetime(2024, 1, 20)
+    report = jobs.load_drop_folder(spark, drop, ledger, 60340, now)
+    assert (report.n_new, report.n_removed) == (3, 1)
+    assert jobs.load_drop_folder(spark, drop, ledger, 60340, now).n_new == 0
+    assert spark.read.parquet(ledger.path("rejected_files")).count() == 5
+    with pytest.raises(ValidationError):
+        jobs.load_drop_folder(spark, drop, ledger, 60340, now, ignore_invalid=False)
+
+
+def test_validation_job_fails_when_a_file_breaks_a_rule(spark, work):
+    values = dict(zip(RAW_COLUMNS, row(request_id=1))) | {"received_at": "2024-01-10T12:00:00Z"}
+    _csv(f"{work}/good.csv", RAW_COLUMNS, values)
+    assert [r.passed for r in jobs.validate_files(spark, work).collect()] == [True]
+    _csv(f"{work}/bad.csv", RAW_COLUMNS, values | {"source_file": "other", "dec": 95.0})
+    with pytest.raises(stats.FileValidationError):
+        jobs.validate_files(spark, work)
+
+
+def test_field_radius_fails_a_job_only_when_asked(spark, data_dir):
+    sources = L.sources_from_folder(spark, os.path.join(data_dir, "sf0.001"))
+    target = frame(spark, row(request_id=1))
+    assert L.with_nearest_field(target, sources).count() == 1
+    with pytest.raises(ValueError, match="outside the field radius"):
+        L.with_nearest_field(target, sources, field_radii={"APO": 1e-6, "LCO": 1e-6})
