@@ -1,17 +1,21 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-Tokens are lower-case words and one end of text. A token's class is the word
-itself for the most frequent ones, else its last two bytes, and a common class
-for rare endings. The network predicts a token's class from the classes of the
-two tokens before it: it adds their vectors, one map for each place, and takes
-inner products with the classes' own vectors. Within its class a token has its
-smoothed share, and every class keeps a share for unseen words, so that all
-probabilities sum to one.
-
-All training texts count: their class sequences are summed up to a table of
-contexts and followers, whose size depends on the classes only, and their
-word counts stay a distributed table. As the noise distribution is known, its
-part of the loss is computed exactly rather than drawn.
+Tokens are lower-case words and one end of text. Frequent words have a vector
+of their own, and their number grows with the cube root of the training
+tokens. Rarer words share one symbol with all words of the same last two
+bytes, and rare endings share the last one. The network adds up the vectors of
+the two symbols before a token, one map for each place, and takes inner
+products with the vectors of what may follow. Symbols lie in groups, about as
+many as a group has members, so that a token's probability is that of its
+group times its own within the group: two small matrix products normalise it.
+A small share of plain frequency keeps every probability above zero. Within
+its symbol a token has its smoothed share, and shared symbols keep a part for
+unseen words.
+
+The network first learns from a sample of bounded size in one task. Then
+several tasks go on from there, each with all texts of its own part, and their
+networks are averaged. As the noise distribution is known, its part of the
+loss is computed exactly rather than drawn.
 """
 
 from __future__ import annotations
@@ -29,15 +33,23 @@ from pyspark.sql import functions as F
 from skyledger.llm.words import LOWER_WORDS, Piece, pack_numbers, pieces, unpack_numbers
 from skyledger.session import staged
 
-#: Classes of single words and of endings; the last class takes the rest.
-WORD_CLASSES, ENDING_CLASSES = 48, 47
-CLASSES = WORD_CLASSES + ENDING_CLASSES + 1
-CONTEXTS = (CLASSES + 1) ** 2
+#: Words with a vector of their own: at most this times the cube root of the training tokens, each seen twice or more.
+WORDS_PER_ROOT = 12
+#: Endings with a symbol of their own.
+ENDINGS = 255
 
 VECTOR_SIZE = 24
-STEPS = 250
 #: Noise samples for each token.
 NOISE = 10
+#: The part of each probability that is the symbol's plain frequency.
+PLAIN_SHARE = 0.02
+
+BATCH_TOKENS = 8192
+#: The first sample's tokens (on average), and the batches learnt from it.
+SAMPLE_TOKENS, SAMPLE_STEPS = 1_000_000, 400
+SAMPLE_RATE, RATE = 0.02, 0.004
+#: Tokens for each task that goes on: this times the cube root of all, so that networks take much less room than texts.
+TASK_TOKENS_PER_ROOT = 1 << 14
 
 #: Stands for the end of a text among the words' hashes.
 END = np.uint64(1)
@@ -45,32 +57,154 @@ _REGION = 1 << 16
 
 
 @dataclass
-class Classes:
-    """Hashes of the words and endings that have a class of their own."""
+class Symbols:
+    """Numbers of the words (sorted hashes) and endings that have a symbol, in ``groups`` groups of ``members``."""
 
     words: np.ndarray
-    endings: np.ndarray
+    word_numbers: np.ndarray
+    ending_numbers: np.ndarray
+    groups: int
+    members: int
+
+    @classmethod
+    def of_ranked(cls, words: np.ndarray, endings: np.ndarray) -> Symbols:
+        """Deal words and endings, the most frequent first, and one symbol for the rest over the groups in turn."""
+        n = len(words) + len(endings) + 1
+        groups = int(np.ceil(np.sqrt(n)))
+        members = -(-n // groups)
+        turn, group = np.divmod(np.arange(n), groups)
+        numbers = group * members + turn
+        order = np.argsort(words)
+        ending_numbers = np.full(1 << 16, numbers[-1])
+        ending_numbers[endings] = numbers[len(words):-1]
+        return cls(words[order], numbers[:len(words)][order], ending_numbers, groups, members)
+
+    @property
+    def size(self) -> int:
+        return self.groups * self.members
 
     def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        number = np.full(1 << 16, CLASSES - 1)
-        number[self.endings] = WORD_CLASSES + np.arange(len(self.endings))
-        found = number[endings]
+        found = self.ending_numbers[endings]
         if len(self.words):
-            order = np.argsort(self.words)
-            at = np.minimum(np.searchsorted(self.words[order], words), len(order) - 1)
-            found = np.where(self.words[order][at] == words, order[at], found)
+            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            found = np.where(self.words[at] == words, self.word_numbers[at], found)
+        return found
+
+
+def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs, with the places where it does."""
+    order = np.argsort(groups, kind="stable")
+    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    for rows in np.split(order, starts[1:]) if len(order) else []:
+        yield int(groups[rows[0]]), rows
+
+
+def _log_shares(vectors: np.ndarray, out: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The normalised log probability of the wanted column in each row."""
+    score = vectors @ out.T
+    np.minimum(score, 80, out=score)  # the largest that can be raised in single precision
+    chosen = score[np.arange(len(wanted)), wanted]
+    return chosen - np.log(np.exp(score, out=score).sum(1))
+
+
+def _contrast(vectors: np.ndarray, out: np.ndarray, noise: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the noise-contrastive loss by the vectors and by ``out``."""
+    rows, weight = np.arange(len(wanted)), NOISE * noise
+    against = -out
+    against[:, -1] += np.log(weight)
+    slope = vectors @ against.T
+    with np.errstate(over="ignore"):
+        np.exp(slope, out=slope)
+    slope += 1  # one over the chance that a token isn't noise
+    real = 1 / slope[rows, wanted]
+    np.divide(weight, slope, out=slope)
+    slope[rows, wanted] += real - 1
+    return slope @ out, slope.T @ vectors
+
+
+def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    order = np.argsort(at, kind="stable")
+    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+    total[at[order[starts]]] += np.add.reduceat(rows[order], starts)
+
+
+class Network:
+    """Vectors and maps, and the plain frequency of every symbol (zero for numbers without one)."""
+
+    def __init__(self, frequency: np.ndarray, groups: int, seed: int = 0) -> None:
+        rng = np.random.default_rng(seed)
+        d, self.groups, self.members = VECTOR_SIZE, groups, len(frequency) // groups
+        self.frequency = frequency.astype(np.float32)
+        by_group = self.frequency.reshape(groups, -1)
+        self.group_noise = by_group.sum(1)
+        self.noise = np.maximum(by_group / self.group_noise[:, None], np.float32(1e-12))
+        shapes = {"words": (len(frequency) + 1, d), "far": (d, d), "near": (d, d), "group_out": (groups, d + 1),
+                  "out": (groups, self.members, d + 1)}
+        self.p = {n: rng.normal(0, 0.3 / np.sqrt(d), s).astype(np.float32) for n, s in shapes.items()}
+        self.p["group_out"][:, -1], self.p["out"][..., -1] = np.log(self.group_noise), np.log(self.noise)
+
+    def vectors(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
+        """What the two symbols before predict, and a constant for the last column of what may follow."""
+        found = np.ones((len(two), VECTOR_SIZE + 1), np.float32)
+        found[:, :-1] = self.p["words"][two] @ self.p["far"] + self.p["words"][one] @ self.p["near"]
         return found
 
+    def log_chances(self, two: np.ndarray, one: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """log10 P(symbol | the two symbols before it)."""
+        found = np.empty(len(symbols))
+        for k in range(0, len(symbols), BATCH_TOKENS):
+            part = slice(k, k + BATCH_TOKENS)
+            vectors = self.vectors(two[part], one[part])
+            group, member = np.divmod(symbols[part], self.members)
+            chance = _log_shares(vectors, self.p["group_out"], group)
+            for g, rows in _by_group(group):
+                chance[rows] += _log_shares(vectors[rows], self.p["out"][g], member[rows])
+            found[part] = chance
+        return np.log10((1 - PLAIN_SHARE) * np.exp(found) + PLAIN_SHARE * self.frequency[symbols])
+
+    def _slopes(self, two: np.ndarray, one: np.ndarray, symbols: np.ndarray) -> dict[str, np.ndarray]:
+        p, slopes = self.p, {n: np.zeros_like(v) for n, v in self.p.items()}
+        vectors = self.vectors(two, one)
+        group, member = np.divmod(symbols, self.members)
+        back, slopes["group_out"] = _contrast(vectors, p["group_out"], self.group_noise, group)
+        for g, rows in _by_group(group):
+            inner, slopes["out"][g] = _contrast(vectors[rows], p["out"][g], self.noise[g], member[rows])
+            back[rows] += inner
+        back = back[:, :-1]
+        for place, before in (("far", two), ("near", one)):
+            slopes[place] = p["words"][before].T @ back
+            _add_rows(slopes["words"], before, back @ p[place].T)
+        return slopes
+
+    def learn(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float) -> None:
+        """Follow the loss down by Adam, one step for each batch."""
+        mean, square = ({n: np.zeros_like(v) for n, v in self.p.items()} for _ in range(2))
+        for step, batch in enumerate(batches, 1):
+            for n, slope in self._slopes(*batch).items():
+                slope /= len(batch[0])
+                mean[n] += 0.1 * (slope - mean[n])
+                square[n] += 0.01 * (slope * slope - square[n])
+                self.p[n] -= np.float32(rate / (1 - 0.9 ** step)) * mean[n] / (
+                    np.sqrt(square[n] / np.float32(1 - 0.99 ** step)) + np.float32(1e-8))
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([v.reshape(-1) for v in self.p.values()])
+
+    def take(self, flat: np.ndarray) -> None:
+        cuts = np.cumsum([v.size for v in self.p.values()])
+        self.p = {n: part.reshape(v.shape).astype(np.float32)
+                  for (n, v), part in zip(self.p.items(), np.split(flat, cuts))}
+
 
 @dataclass
 class LanguageModel:
-    """Word counts, and what tasks need: classes, log10 P(class | context) and log10 of each class's total."""
+    """Word counts, and what tasks need: symbols, the network and log10 of each symbol's total."""
 
     counts: DataFrame
-    classes: Classes
+    symbols: Symbols
     tokens: int
     distinct: int
-    log_next: np.ndarray
+    network: Network
     log_total: np.ndarray
 
 
@@ -83,14 +217,13 @@ def _tokens(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             piece.bounds + np.arange(len(piece.bounds)))
 
 
-def _contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The context number of each token; a class of its own stands before a text's first token."""
-    one, two = np.r_[CLASSES, classes[:-1]], np.r_[CLASSES, CLASSES, classes[:-2]][:len(classes)]
+def _before(symbols: np.ndarray, bounds: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols two places and one place before each token; ``start`` stands before a text's first token."""
+    one, two = np.r_[start, symbols[:-1]], np.r_[start, start, symbols[:-2]][:len(symbols)]
     first = bounds[:-1]
-    one[first] = two[first] = CLASSES
-    second = first[np.diff(bounds) > 1] + 1
-    two[second] = CLASSES
-    return two * (CLASSES + 1) + one
+    one[first] = two[first] = start
+    two[first[np.diff(bounds) > 1] + 1] = start
+    return two, one
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -109,92 +242,132 @@ def count_words(texts: DataFrame) -> DataFrame:
         F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def _followers(texts: DataFrame, classes: Classes) -> np.ndarray:
-    """How often each class follows each context in the texts."""
-    size = -(-CONTEXTS * CLASSES // _REGION) * _REGION
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for piece in pieces(batch.column("text"), LOWER_WORDS):
-                words, endings, bounds = _tokens(piece)
-                found = classes.of(words, endings)
-                total += np.bincount(_contexts(found, bounds) * CLASSES + found, minlength=size)
-        regions = total.reshape(-1, _REGION)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(regions))), pa.array(
-            [r.tobytes() for r in regions], pa.binary())], names=["region", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_REGION, np.int64)
-        for batch in batches:
-            region = batch.column("region")[:1]
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_arrays([region, pa.array([total.tobytes()], pa.binary())], names=["region", "counts"])
-
-    added = (texts.select("text").mapInArrow(count, "region long, counts binary").groupBy("region")
-             .applyInArrow(add, "region long, counts binary"))
-    total = np.zeros((size // _REGION, _REGION), np.int64)
-    for region, counts in added.collect():  # one number for each context and class
-        total[region] = np.frombuffer(counts, np.int64)
-    return total.reshape(-1)[:CONTEXTS * CLASSES].reshape(CONTEXTS, CLASSES)
-
-
-def train_network(followers: np.ndarray, steps: int = STEPS, seed: int = 0) -> np.ndarray:
-    """log10 P(class | context) of a network fitted to the counts by noise-contrastive estimation."""
-    rng = np.random.default_rng(seed)
-    side, d = CLASSES + 1, VECTOR_SIZE
-    seen = followers / max(followers.sum(), 1)
-    context = seen.sum(1, keepdims=True)
-    noise = (seen.sum(0) + 1e-6) / (seen.sum() + 1e-6 * CLASSES)
-    names = ["words", "far", "near", "out", "bias"]
-    shapes = [(side, d), (d, d), (d, d), (CLASSES, d), (CLASSES,)]
-    p = {n: rng.normal(0, 0.3 / np.sqrt(s[-1]), s) for n, s in zip(names, shapes)}
-    p["bias"] = np.log(noise)
-    mean, square = {n: np.zeros_like(v) for n, v in p.items()}, {n: np.zeros_like(v) for n, v in p.items()}
-
-    def predicted() -> np.ndarray:
-        return ((p["words"] @ p["far"])[:, None] + (p["words"] @ p["near"])[None]).reshape(-1, d)
-
-    for step in range(1, steps + 1):
-        vectors = predicted()
-        odds = vectors @ p["out"].T + p["bias"] - np.log(NOISE * noise)
-        real = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))  # the chance that a token isn't noise
-        slope = (seen + NOISE * context * noise) * real - seen
-        back = (slope @ p["out"]).reshape(side, side, d)
-        far, near = back.sum(1), back.sum(0)
-        slopes = {"words": far @ p["far"].T + near @ p["near"].T, "far": p["words"].T @ far,
-                  "near": p["words"].T @ near, "out": slope.T @ vectors, "bias": slope.sum(0)}
-        for n, g in slopes.items():  # Adam
-            mean[n] = 0.9 * mean[n] + 0.1 * g
-            square[n] = 0.99 * square[n] + 0.01 * g * g
-            p[n] = p[n] - 0.05 * (1 - step / (steps + 1)) * (mean[n] / (1 - 0.9 ** step)) / (
-                np.sqrt(square[n] / (1 - 0.99 ** step)) + 1e-12)
-    score = predicted() @ p["out"].T + p["bias"]
-    score -= score.max(1, keepdims=True)
-    return (score - np.log(np.exp(score).sum(1, keepdims=True))) / np.log(10)
+def _examples(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each piece's tokens with the two before them."""
+    for batch in batches:
+        for piece in pieces(batch.column("text"), LOWER_WORDS):
+            words, endings, bounds = _tokens(piece)
+            found = symbols.of(words, endings)
+            yield *_before(found, bounds, symbols.size), found
+
+
+def _mixed(examples: tuple[np.ndarray, ...], rng: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:
+    order = rng.permutation(len(examples[0]))
+    for k in range(0, len(order), BATCH_TOKENS):
+        yield tuple(column[order[k:k + BATCH_TOKENS]] for column in examples)
+
+
+def _train(texts: DataFrame, symbols: Symbols, network: Network, tokens: int) -> None:
+    """Fit the network to a sample, then to all texts."""
+    context = texts.sparkSession.sparkContext
+    schema = "region long, tokens long, vectors binary"
+
+    def regions(network: Network, tokens: int) -> pa.RecordBatch:
+        flat = network.flat()
+        parts = [flat[k:k + _REGION].tobytes() for k in range(0, len(flat), _REGION)]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array(np.full(len(parts), tokens)),
+                                           pa.array(parts, pa.binary())], names=["region", "tokens", "vectors"])
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, rng, network = list(_examples(batches, shared.value[0])), np.random.default_rng(1), shared.value[1]
+        if parts:
+            sample = tuple(np.concatenate(column) for column in zip(*parts))
+
+            def steps() -> Iterator[tuple[np.ndarray, ...]]:
+                left = SAMPLE_STEPS
+                while left > 0:
+                    for batch in _mixed(sample, rng):
+                        yield batch
+                        left -= 1
+
+            network.learn(steps(), SAMPLE_RATE)
+            yield regions(network, len(sample[0]))
+
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, rng, network = 0, np.random.default_rng(2), shared.value[1]
+
+        def steps() -> Iterator[tuple[np.ndarray, ...]]:
+            nonlocal seen
+            for examples in _examples(batches, shared.value[0]):
+                seen += len(examples[0])
+                yield from _mixed(examples, rng)
+
+        network.learn(steps(), RATE)
+        if seen:
+            yield regions(network, seen)
+
+    def average(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen, region = 0.0, 0, None
+        for batch in parts:
+            for region, n, vectors in zip(*(batch.column(c) for c in ("region", "tokens", "vectors"))):
+                total = total + n.as_py() * np.frombuffer(vectors.as_buffer(), np.float32).astype(float)
+                seen += n.as_py()
+        yield pa.RecordBatch.from_arrays([pa.array([region.as_py()]), pa.array([seen]), pa.array(
+            [(total / seen).astype(np.float32).tobytes()], pa.binary())], names=["region", "tokens", "vectors"])
+
+    def take(learnt: DataFrame) -> None:
+        found = sorted((r.region, r.vectors) for r in learnt.collect())  # one network
+        if found:
+            network.take(np.frombuffer(b"".join(v for _, v in found), np.float32))
+
+    shared = context.broadcast((symbols, network))
+    take(texts.select("text").where(F.rand(0) < SAMPLE_TOKENS / max(tokens, 1)).repartition(1).mapInArrow(begin, schema))
+    shared = context.broadcast((symbols, network))
+    tasks = max(1, round(tokens ** (2 / 3) / TASK_TOKENS_PER_ROOT))
+    take(texts.select("text").coalesce(tasks).mapInArrow(go_on, schema).groupBy("region").applyInArrow(average, schema))
+
+
+def _frequent_words(counts: DataFrame, most: int) -> np.ndarray:
+    """Hashes of about the ``most`` most frequent words, most frequent first, of those seen twice or more.
+
+    They are chosen by steps of frequency; of the last step a share is taken by hash.
+    """
+    step, left = F.floor(F.log2("n") * 16), most
+    chosen = F.lit(False)
+    for row in sorted(counts.where("n > 1").groupBy(step.alias("step")).count().collect(), reverse=True):
+        share = min(1.0, left / row["count"])
+        if share < 1:
+            chosen = (step > row["step"]) | ((step == row["step"]) & (F.pmod(F.xxhash64("w"), F.lit(10_000)) < int(10_000 * share)))
+            break
+        chosen, left = step >= row["step"], left - row["count"]
+    found = counts.where((F.col("n") > 1) & chosen).select("w", "n").toPandas()
+    return found.sort_values(["n", "w"], ascending=[False, True])["w"].to_numpy(np.int64).view(np.uint64)
 
 
 def fit(texts: DataFrame) -> LanguageModel:
     """Learn from all rows of ``texts``; null texts are empty and only have an end."""
     counts = staged(count_words(texts))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = [r.w for r in counts.orderBy(F.desc("n"), "w").limit(WORD_CLASSES).collect()]
-    endings = counts.where(~F.col("w").isin(top)).groupBy("ending").agg(F.sum("n").alias("n"))
-    endings = [r.ending for r in endings.orderBy(F.desc("n"), "ending").limit(ENDING_CLASSES).collect()]
-    classes = Classes(np.array(top, np.int64).view(np.uint64), np.array(endings, np.int64))
+    words = _frequent_words(counts, int(WORDS_PER_ROOT * tokens ** (1 / 3)))
+    own = Symbols.of_ranked(words, np.zeros(0, np.int64))
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = classes.of(batch.column("w").to_numpy().view(np.uint64), batch.column("ending").to_numpy())
-            n = np.bincount(found, batch.column("n").to_numpy(), CLASSES)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(
-                n.astype(np.int64) + np.bincount(found, minlength=CLASSES))], names=["class", "total"])
+            found = own.of(batch.column("w").to_numpy().view(np.uint64), batch.column("ending").to_numpy())
+            yield batch.filter(pa.array(found == own.ending_numbers[0]))
+
+    endings = counts.mapInArrow(rare, counts.schema).groupBy("ending").agg(F.sum("n").alias("n"))
+    endings = [r.ending for r in endings.orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()]
+    symbols = Symbols.of_ranked(words, np.array(endings, np.int64))
 
-    total = np.ones(CLASSES)  # the share of unseen words
-    for number, n in counts.mapInArrow(classify, "class long, total long").groupBy("class").sum("total").collect():
-        total[number] += n
-    return LanguageModel(counts, classes, tokens, distinct, train_network(_followers(texts, classes)), np.log10(total))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = symbols.of(batch.column("w").to_numpy().view(np.uint64), batch.column("ending").to_numpy())
+            n, distinct = np.bincount(found, batch.column("n").to_numpy(), symbols.size), np.bincount(found, minlength=symbols.size)
+            at = np.flatnonzero(distinct)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at].astype(np.int64)), pa.array(distinct[at])],
+                                             names=["symbol", "n", "distinct"])
+
+    n, total = np.zeros(symbols.size), np.zeros(symbols.size)
+    shared = np.unique(symbols.ending_numbers)
+    n[symbols.word_numbers], n[shared], total[shared] = 1, 1, 1  # the share of unseen words
+    for symbol, seen, different in counts.mapInArrow(add_up, "symbol long, n long, distinct long").groupBy("symbol").agg(
+            F.sum("n"), F.sum("distinct")).collect():
+        n[symbol] += seen
+        total[symbol] += seen + different
+    network = Network(n / n.sum(), symbols.groups)
+    _train(texts, symbols, network, tokens)
+    return LanguageModel(counts, symbols, tokens, distinct, network, np.log10(np.maximum(total, 1)))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id") -> DataFrame:
@@ -205,8 +378,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, id_column: str = "do
     """
     docs = documents.select(F.col(id_column).alias("id"), "text")
     id_type = docs.schema["id"].dataType.simpleString()
-    classes, log_total = model.classes, model.log_total
-    log_next = docs.sparkSession.sparkContext.broadcast(model.log_next.astype(np.float32).reshape(-1))
+    shared = docs.sparkSession.sparkContext.broadcast((model.symbols, model.network, model.log_total))
     log_base = float(np.log10(model.tokens + model.distinct + 1))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list, np.ndarray, np.ndarray]]:
@@ -223,11 +395,12 @@ def score_texts(documents: DataFrame, model: LanguageModel, id_column: str = "do
                                               pa.array(words.view(np.int64))], names=["block", "number", "w"])
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols, net, log_total = shared.value
         for block, batch, parts, code, _ in blocks(batches):
             lengths, network = [], []
             for words, endings, bounds in parts:
-                found = classes.of(words, endings)
-                chance = log_next.value[_contexts(found, bounds) * CLASSES + found] - log_total[found]
+                found = symbols.of(words, endings)
+                chance = net.log_chances(*_before(found, bounds, symbols.size), found) - log_total[found]
                 network.append(np.add.reduceat(chance, bounds[:-1]))
                 lengths.append(np.diff(bounds))
             rows = pa.array([0, len(batch)], pa.int32())
