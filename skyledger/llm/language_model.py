@@ -14,8 +14,8 @@ unseen words.
 
 The network first learns from a sample of bounded size in one task. Then
 several tasks go on from there, each with all texts of its own part, and their
-networks are averaged. As the noise distribution is known, its part of the
-loss is computed exactly rather than drawn.
+networks are averaged. Every token is learnt from; its noise is set against an
+eighth of the contexts, where all noise tokens count by their known frequency.
 """
 
 from __future__ import annotations
@@ -34,19 +34,21 @@ from skyledger.llm.words import LOWER_WORDS, Piece, pack_numbers, pieces, unpack
 from skyledger.session import staged
 
 #: Words with a vector of their own: at most this times the cube root of the training tokens, each seen twice or more.
-WORDS_PER_ROOT = 12
+WORDS_PER_ROOT = 8
 #: Endings with a symbol of their own.
 ENDINGS = 255
 
 VECTOR_SIZE = 24
 #: Noise samples for each token.
 NOISE = 10
+#: Noise is set against every so many of a batch's contexts, which come in random order.
+NOISE_ROWS = 8
 #: The part of each probability that is the symbol's plain frequency.
 PLAIN_SHARE = 0.02
 
-BATCH_TOKENS = 8192
+BATCH_TOKENS = 16384
 #: The first sample's tokens (on average), and the batches learnt from it.
-SAMPLE_TOKENS, SAMPLE_STEPS = 1_000_000, 400
+SAMPLE_TOKENS, SAMPLE_STEPS = 1_000_000, 300
 SAMPLE_RATE, RATE = 0.02, 0.004
 #: Tokens for each task that goes on: this times the cube root of all, so that networks take much less room than texts.
 TASK_TOKENS_PER_ROOT = 1 << 14
@@ -107,27 +109,34 @@ def _log_shares(vectors: np.ndarray, out: np.ndarray, wanted: np.ndarray) -> np.
     return chosen - np.log(np.exp(score, out=score).sum(1))
 
 
-def _contrast(vectors: np.ndarray, out: np.ndarray, noise: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slopes of the noise-contrastive loss by the vectors and by ``out``."""
-    rows, weight = np.arange(len(wanted)), NOISE * noise
+def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    order = np.argsort(at.astype(np.uint16) if len(total) <= 1 << 16 else at, kind="stable")  # short numbers sort faster
+    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+    total[at[order[starts]]] += np.add.reduceat(rows[order], starts)
+
+
+def _towards_tokens(vectors: np.ndarray, out: np.ndarray, noise: np.ndarray, wanted: np.ndarray,
+                    slopes: np.ndarray) -> np.ndarray:
+    """Slopes of the loss over real tokens: adds those by ``out`` and returns those by the vectors."""
+    own = out[wanted]
+    odds = np.einsum("ij,ij->i", vectors, own) - np.log(NOISE * noise[wanted])
+    slope = (-1 / (1 + np.exp(np.clip(odds, -30, 30))))[:, None]
+    _add_rows(slopes, wanted, slope * vectors)
+    return slope * own
+
+
+def _off_noise(vectors: np.ndarray, out: np.ndarray, noise: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the loss over noise tokens, by the vectors and by ``out``; each row stands for ``weight`` rows."""
     against = -out
-    against[:, -1] += np.log(weight)
+    against[:, -1] += np.log(NOISE * noise)
     slope = vectors @ against.T
     with np.errstate(over="ignore"):
         np.exp(slope, out=slope)
     slope += 1  # one over the chance that a token isn't noise
-    real = 1 / slope[rows, wanted]
-    np.divide(weight, slope, out=slope)
-    slope[rows, wanted] += real - 1
+    np.divide(np.float32(NOISE * weight) * noise, slope, out=slope)
     return slope @ out, slope.T @ vectors
 
 
-def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    order = np.argsort(at, kind="stable")
-    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
-    total[at[order[starts]]] += np.add.reduceat(rows[order], starts)
-
-
 class Network:
     """Vectors and maps, and the plain frequency of every symbol (zero for numbers without one)."""
 
@@ -164,12 +173,19 @@ class Network:
 
     def _slopes(self, two: np.ndarray, one: np.ndarray, symbols: np.ndarray) -> dict[str, np.ndarray]:
         p, slopes = self.p, {n: np.zeros_like(v) for n, v in self.p.items()}
-        vectors = self.vectors(two, one)
-        group, member = np.divmod(symbols, self.members)
-        back, slopes["group_out"] = _contrast(vectors, p["group_out"], self.group_noise, group)
+        vectors, group = self.vectors(two, one), symbols // self.members
+        back = _towards_tokens(vectors, p["group_out"], self.group_noise, group, slopes["group_out"])
+        back += _towards_tokens(vectors, p["out"].reshape(-1, VECTOR_SIZE + 1), self.noise.reshape(-1), symbols,
+                                slopes["out"].reshape(-1, VECTOR_SIZE + 1))
+        some = slice(None, None, NOISE_ROWS)
+        inner, outer = _off_noise(vectors[some], p["group_out"], self.group_noise, len(group) / len(group[some]))
+        back[some] += inner
+        slopes["group_out"] += outer
         for g, rows in _by_group(group):
-            inner, slopes["out"][g] = _contrast(vectors[rows], p["out"][g], self.noise[g], member[rows])
+            weight, rows = len(rows) / len(rows[some]), rows[some]
+            inner, outer = _off_noise(vectors[rows], p["out"][g], self.noise[g], weight)
             back[rows] += inner
+            slopes["out"][g] += outer
         back = back[:, :-1]
         for place, before in (("far", two), ("near", one)):
             slopes[place] = p["words"][before].T @ back
