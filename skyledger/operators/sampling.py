@@ -1,8 +1,9 @@
 """Survey samples and hold-out sets for testing the matcher at scale.
 
-A seeded sample is the n rows with the smallest seeded hash of their key:
-Spark takes the top n per partition and merges them, so the draw is
-distributed, exact in size and repeatable for the same seed.
+A seeded sample is the n rows with the smallest seeded hash of their key. The
+n-th smallest hash is found from counts of hash ranges, each step looking into
+the range that holds it; then a filter takes the sample. So no task sorts or
+merges the sample, whose size is exact and which is the same for the same seed.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbering import dense_numbers
+from skyledger.session import staged
 
 BLEND_COLUMNS: list[tuple[str, str]] = [
     ("survey", "string"), ("gaia_dr3_source_id", "bigint"), ("twomass_pts_key", "int"),
@@ -20,10 +22,30 @@ BLEND_COLUMNS: list[tuple[str, str]] = [
 ]
 
 
+def _nth_smallest(hashes: DataFrame, n: int) -> tuple[int, int] | None:
+    """The n-th smallest value of the column ``_h`` and how many are smaller; None if there are fewer than n."""
+    below, inside = 0, F.lit(True)
+    for bits in (48, 32, 16, 0):
+        part = F.shiftright("_h", bits)
+        for value, rows in sorted(hashes.where(inside).groupBy(part).count().collect()):  # at most 65,536 ranges
+            if below + rows >= n:
+                break
+            below += rows
+        else:
+            return None
+        inside = part == value
+    return value, below
+
+
 def seeded_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
-    """Exactly min(n, rows) distinct rows, chosen by a seeded hash of ``key``."""
+    """Exactly min(n, rows) rows with distinct keys, chosen by a seeded hash of ``key``."""
     h = F.xxhash64(F.lit(seed), F.col(key))
-    return df.dropDuplicates([key]).withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
+    found = _nth_smallest(staged(df.select(key).distinct().select(h.alias("_h"))), n)
+    if found is None:
+        return df.dropDuplicates([key])
+    last, below = found
+    at_last = df.where(h == last).dropDuplicates([key]).orderBy(key).limit(n - below)  # one row, unless hashes collide
+    return df.where(h < last).dropDuplicates([key]).unionByName(at_last)
 
 
 def map_gaia(df: DataFrame) -> DataFrame:

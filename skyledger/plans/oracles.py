@@ -64,6 +64,7 @@ ORACLE_PARTS: dict[str, list[str]] = {
     "stream_quarantine": ["stream_reasons_cte"],
     "arrivals_by_day": [],
     "ingest_stream": ["stream_reasons_cte"],
+    "request_history": ["stream_reasons_cte"],
 }
 
 

@@ -19,7 +19,7 @@ from skyledger.functions.magnitudes import band_vector, incomplete
 from skyledger.functions.numbering import top_k_per_group
 from skyledger.functions.time import night_of
 from skyledger.operators import (
-    exposures, fields, graph, identity, load, match, model, quality, sampling, screening, stats,
+    exposures, fields, graph, history, identity, load, match, model, quality, sampling, screening, stats,
 )
 from skyledger.plans import ids, jobs
 from skyledger.plans import ledger as L
@@ -539,6 +539,11 @@ def ingest_stream(spark, root, night: int = NIGHT):
     return ingest.stored_ledger(spark, _ingest(spark, root, night))
 
 
+def request_history(spark, root, night: int = NIGHT):
+    """Every state that the metadata of each target went through, and when it held."""
+    return history.metadata_history(raw_requests(spark, root), night)
+
+
 def stream_quarantine(spark, root):
     return ingest.quarantine_table(spark, _ingest(spark, root))
 
