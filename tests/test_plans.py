@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from skyledger.operators import screening
 from skyledger.plans import queries as Q
 
 BANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -40,3 +41,11 @@ def test_catalog_scan_prunes_columns_and_pushes_version_filter(spark, data_dir):
     scan = [line for line in text.splitlines() if "sky_catalog" in line][0]
     assert "PushedFilters" in scan and "version_id" in scan
     assert "iauname" not in scan and "lead" not in scan
+
+
+def test_brightness_checks_are_not_repeated_by_the_filter_on_their_verdict(spark, data_dir):
+    flagged, labels = Q._flagged(spark, os.path.join(data_dir, "sf0.001"))
+    kept = screening.kept_targets(flagged, labels)
+    assert "lambda" not in plan_text(kept)
+    verdicts = screening.enforce_limits(flagged, labels).collect()
+    assert {r.request_id for r in kept.collect()} == {r.request_id for r in verdicts if r.kept}
