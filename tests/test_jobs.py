@@ -222,3 +222,13 @@ def test_daily_refresh_resumes_without_repeating(spark, work, sf):
     held = created.join(ids, F.col("catalogid") == F.col("catalogid31"), "left_semi").count()
     assert held == created.count() > 0
     assert ids.count() == ids.select("sky_id").distinct().count()
+
+
+def test_daily_refresh_of_a_table_kept_as_a_folder_of_files(spark, data_dir, work):
+    sf = os.path.join(data_dir, "sf0.001")
+    for name in os.listdir(sf):
+        if name != "target_request.parquet":
+            os.symlink(os.path.join(sf, name), os.path.join(work, name))
+    spark.read.parquet(os.path.join(sf, "target_request.parquet")).repartition(2).write.parquet(
+        os.path.join(work, "target_request.parquet"))
+    assert spark_rows(Q.daily_refresh(spark, work)) == spark_rows(Q.daily_refresh(spark, sf))
