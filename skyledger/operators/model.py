@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.magnitudes import usable
 from skyledger.operators.match import cone_join
+from skyledger.session import staged
 
 FEATURES = ["distance", "rank", "log_n_candidates", "has_gaia", "gaia_dg"]
 
@@ -28,9 +29,9 @@ def candidate_features(targets: DataFrame, catalog: DataFrame, gaia: DataFrame,
     known = targets.filter(F.col("catalogid").isNotNull()).select(
         "request_id", "ra", "dec", F.col("catalogid").alias("true_catalogid"), usable(F.col("gaia_g_mag")).alias("gaia_g_mag"))
     cat = catalog.filter(F.col("version_id") == version).select("catalogid", "ra", "dec")
-    pairs = cone_join(known, cat, radius_arcsec).select(
+    pairs = staged(cone_join(known, cat, radius_arcsec).select(
         "request_id", "catalogid", "true_catalogid", "gaia_g_mag", "distance",
-        F.col("r_ra").alias("c_ra"), F.col("r_dec").alias("c_dec"))
+        F.col("r_ra").alias("c_ra"), F.col("r_dec").alias("c_dec")))
     g = gaia.select(F.col("source_id"), "ra", "dec", usable(F.col("phot_g_mean_mag")).alias("g"))
     near_gaia = cone_join(pairs.select("request_id", "catalogid", "c_ra", "c_dec"), g, 1.0,
                           left_pos=("c_ra", "c_dec")).groupBy("request_id", "catalogid").agg(
@@ -52,10 +53,11 @@ def candidate_features(targets: DataFrame, catalog: DataFrame, gaia: DataFrame,
 def fit_and_score(candidates: DataFrame, train_fraction: float = 0.8, seed: int = 7) -> DataFrame:
     """Fit on a seeded share of targets, score the held-out targets' candidates.
 
-    Returns held-out rows (request_id, catalogid, distance, label, probability).
+    The candidates are staged, as fitting reads them several times. Returns
+    held-out rows (request_id, catalogid, distance, label, probability).
     """
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("request_id")), F.lit(1000)) / 1000.0
-    split = candidates.withColumn("_train", u < train_fraction)
+    split = staged(candidates.withColumn("_train", u < train_fraction))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3)
     model = lr.fit(assembler.transform(split.filter("_train")))
