@@ -3,6 +3,10 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from skyledger.llm import personal_data
 from skyledger.llm.personal_data import personal_spans, redact
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,3 +64,20 @@ def test_loosely_written_data_is_found_among_keys(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: [(s.start, s.stop, s.kind) for s in r.spans if s not in r.base] for r in personal_spans(docs).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("find", [personal_spans])
+def test_the_trees_learn_from_a_large_table_whole(spark, monkeypatch, find):
+    """All addresses and numbers are made up for the test; each text has one proposal."""
+    learned, fit = [], personal_data.GBTClassifier.fit
+
+    def counting_fit(self, examples):
+        learned.append(examples.count())
+        return fit(self, examples)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", counting_fit)
+    n = 30_000
+    text = F.when(F.col("id") % 2 == 0, F.format_string("Ask n%d@mail.example.com now", "id")).otherwise(
+        F.format_string("Ask (555) 010-%d now", F.col("id") % 9000 + 1000))
+    find(spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"))).count()
+    assert abs(learned[0] - 0.7 * n) < 0.02 * n  # the others are held out to set the least scores
