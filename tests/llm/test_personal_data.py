@@ -66,7 +66,7 @@ def test_loosely_written_data_is_found_among_keys(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("find", [personal_spans])
+@pytest.mark.parametrize("find", [personal_spans, redact])
 def test_the_trees_learn_from_a_large_table_whole(spark, monkeypatch, find):
     """All addresses and numbers are made up for the test; each text has one proposal."""
     learned, fit = [], personal_data.GBTClassifier.fit
