@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from rows import frame, row
+from skyledger.operators import identity
 from skyledger.plans import ids, jobs
 from skyledger.plans import ledger as L
 from skyledger.plans import queries as Q
@@ -232,3 +233,13 @@ def test_daily_refresh_of_a_table_kept_as_a_folder_of_files(spark, data_dir, wor
     spark.read.parquet(os.path.join(sf, "target_request.parquet")).repartition(2).write.parquet(
         os.path.join(work, "target_request.parquet"))
     assert spark_rows(Q.daily_refresh(spark, work)) == spark_rows(Q.daily_refresh(spark, sf))
+
+
+def test_flat_rows_of_some_ids_are_those_of_the_whole_table(spark, sf):
+    stacked, catalog = (spark.read.parquet(os.path.join(sf, f"{name}.parquet")) for name in ("sky_id_stacked", "sky_catalog"))
+    shared = stacked.limit(40).withColumn("sky_id", F.col("sky_id") + (1 << 40))  # more ids of the same entries
+    stacked = stacked.unionByName(shared)
+    some = stacked.where("sky_id % 5 = 0").select("sky_id").distinct()
+    want = identity.flatten_ids(stacked, catalog).join(some, "sky_id", "left_semi")
+    got = spark_rows(identity.flatten_ids(stacked, catalog, only=some))
+    assert got == spark_rows(want) and len(got) > 0
