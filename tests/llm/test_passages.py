@@ -95,3 +95,10 @@ def test_passages_are_cut_out_and_clean_texts_stay(spark):
     out = remove_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
                                     spark.createDataFrame([(7, secret)], "item_id long, text string"))
     assert {r.doc_id: r.text for r in out.collect()} == {1: "Before, \n! After.", 2: "Nothing  here.", 3: None}
+
+
+def test_passages_are_cut_by_the_worker_that_finds_them(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "some text")], "item_id string, text string")
+    plan = remove_benchmark_passages(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
