@@ -8,14 +8,10 @@ input. All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import byte_bpe, decontamination, language_id, ngram_join, personal_data
+from skyledger.llm import byte_bpe, decontamination, language_id, ngram_join, personal_data, token_digests
 from skyledger.llm.columns import keeping_columns
 from skyledger.llm.queries import table, tokenizer_path
 from skyledger.session import new_work_dir
@@ -50,19 +46,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return personal_data.redact(docs)
 
 
-def _with_digest(batch: pa.RecordBatch) -> pa.RecordBatch:
-    digests = [hashlib.sha256(text.as_buffer()).hexdigest() for text in batch.column("decoded")]
-    return pa.RecordBatch.from_arrays([
-        batch.column("doc_id"), pc.list_value_length(batch.column("tokens")), batch.column("tokens"), pa.array(digests, pa.string())],
-        names=["doc_id", "n_tokens", "tokens", "decoded_sha256"])
-
-
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, n_tokens, tokens, decoded_sha256): the texts as token ids, and a digest of the bytes these decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     encoded = byte_bpe.encode(docs, ranks)
     id_type, token_type = (encoded.schema[c].dataType.simpleString() for c in ("doc_id", "tokens"))
-    return byte_bpe.decode(encoded, ranks, _with_digest,
+    return byte_bpe.decode(encoded, ranks, token_digests.tokens_with_digest,
                            f"doc_id {id_type}, n_tokens int, tokens {token_type}, decoded_sha256 string")
 
 

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import pytest
 import tiktoken
@@ -33,6 +35,23 @@ def test_byte_bpe_matches_the_library_and_decodes(spark, texts, tmp_path):
         i: (whole.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
 
 
+def test_byte_bpe_with_words_that_travel_in_many_packs(spark, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "PACKED_WORDS", 7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        test_byte_bpe_matches_the_library_and_decodes(spark, texts, tmp_path)
+        rows(spark, [None, "", None]).write.parquet(str(tmp_path / "no_words"))
+        assert [r.tokens for r in byte_bpe.encode(spark.read.parquet(str(tmp_path / "no_words")), {b"a": 0}).collect()] == [[]] * 3
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_tasks_that_digest_tokens_load_no_other_operators():
+    loaded = subprocess.run([sys.executable, "-c", "import sys, skyledger.llm.token_digests; print(*sys.modules)"],
+                            check=True, capture_output=True, text=True).stdout.split()
+    assert not {"pandas", "tokenizers", "skyledger.llm.queries"} & set(loaded)
+
+
 def test_byte_bpe_of_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode(empty, {b"a": 0}).collect() == []
