@@ -80,4 +80,28 @@ def test_the_trees_learn_from_a_large_table_whole(spark, monkeypatch, find):
     text = F.when(F.col("id") % 2 == 0, F.format_string("Ask n%d@mail.example.com now", "id")).otherwise(
         F.format_string("Ask (555) 010-%d now", F.col("id") % 9000 + 1000))
     find(spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"))).count()
-    assert abs(learned[0] - 0.7 * n) < 0.02 * n  # the others are held out to set the least scores
+    assert learned == [n]
+
+
+def test_the_least_scores_are_set_by_all_proposals(spark, monkeypatch):
+    """All addresses and numbers are made up for the test; each text has one proposal."""
+    counted, threshold = [], personal_data._threshold
+
+    def counting_threshold(scored):
+        counted.append((sum(s[1] for s in scored), sum(s[2] for s in scored)))
+        return threshold(scored)
+
+    monkeypatch.setattr(personal_data, "_threshold", counting_threshold)
+    text = F.when(F.col("id") % 3 == 0, F.format_string("Ask n%d@mail.example.com now", "id")).otherwise(
+        F.format_string("Ask (555) 010-%d now", F.col("id") + 1000))
+    personal_spans(spark.range(600).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert counted == [(200, 0), (0, 0), (0, 0), (0, 400)]
+
+
+def test_addresses_look_alike_whatever_their_names(spark):
+    """All addresses are made up for the test."""
+    texts = ["Ask ann (at) shop (dot) org now", "Ask bartholomew (at) mail (dot) example (dot) com now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    proposals = personal_data.find_spans(docs).select(F.explode("proposals").alias("p"))
+    first, second = (r.features for r in personal_data._features(proposals).collect())
+    assert first == second
